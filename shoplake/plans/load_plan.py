@@ -14,7 +14,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators import dimensions as D
 from shoplake.operators import loads as LD
@@ -148,13 +147,19 @@ class WarehouseLoad:
         return D.build_dim_date(self.spark, *self.calendar)
 
     # ----------------------------------------------------------------- all entities
-    def entity(self, name: str) -> LD.EntityLoad:
+    def replace(self, name: str, value) -> None:
+        """Swap a built step for an equivalent one, e.g. a written table read back."""
+        self.__dict__[name] = value
+
+    def entity(self, name: str, keyed: bool = True) -> LD.EntityLoad:
+        """An entity's load; ``keyed=False`` skips product keys (same rows and counts)."""
         return {
             "customers": lambda: self.customers, "orders": lambda: self.orders,
-            "reviews": lambda: self.reviews, "competitor_pricing": lambda: self.prices,
+            "reviews": lambda: self.reviews if keyed else self.reviews_unkeyed,
+            "competitor_pricing": lambda: self.prices if keyed else self.prices_unkeyed,
             "support_tickets": lambda: self.tickets, "marketing_sends": lambda: self.sends,
             "campaigns": lambda: self.campaigns,
-            "inventory_adjustments": lambda: self.inventory,
+            "inventory_adjustments": lambda: self.inventory if keyed else self.inventory_unkeyed,
         }[name]()
 
     def table(self, name: str) -> DataFrame:
@@ -166,15 +171,3 @@ class WarehouseLoad:
         if name == "dim_date":
             return self.dim_date
         return self.entity(name).table
-
-
-def orders_with_keys_of(load: WarehouseLoad) -> DataFrame:
-    """Orders without audit columns (the shape the order checks report)."""
-    return load.orders.table.drop("created_at", "updated_at")
-
-
-def no_audit(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols) if cols else df.drop("created_at", "updated_at")
-
-
-__all__ = ["WarehouseLoad", "no_audit", "orders_with_keys_of"]
