@@ -621,6 +621,24 @@ LANDING_PROFILE_SQL = "\nUNION ALL ".join(
 MISSING_REQUIRED_COLUMNS_SQL = ("SELECT CAST(NULL AS VARCHAR) AS source, "
                                 "CAST(NULL AS VARCHAR) AS column_name WHERE false")
 
+# Streaming loads: their final state equals the batch load's.
+STREAMED_ORDERS_SQL = _with("""
+SELECT order_id, customer_id, total_amount, currency, order_date, status, date_pk FROM orders
+""")
+STREAMED_DAILY_SALES_SQL = _with("""
+SELECT CAST(order_date AS DATE) AS order_day, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_sales,
+       count(*) AS total_orders
+FROM orders WHERE order_date IS NOT NULL GROUP BY 1
+""")
+STREAMED_CUSTOMERS_SQL = _with(f"SELECT {CUSTOMER_COLS} FROM customers")
+STREAMED_STOCK_LEVELS_SQL = _with("""
+SELECT product_id, warehouse, CAST(sum(quantity_change) AS BIGINT) AS net_change,
+       count(*) AS movements,
+       arg_max(new_stock, (adjustment_date, adjustment_id))
+         FILTER (WHERE adjustment_date IS NOT NULL) AS last_stock
+FROM inventory GROUP BY product_id, warehouse
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_emails": NORMALIZED_EMAILS_SQL,
     "parse_timestamps": PARSED_PAYMENT_DATES_SQL,
@@ -681,4 +699,9 @@ ORACLE_SQL: dict[str, str] = {
     "check_sources_not_empty": LANDING_SIZES_SQL,
     "extract_landing_sources": LANDING_PROFILE_SQL,
     "check_required_columns": MISSING_REQUIRED_COLUMNS_SQL,
+    "stream_orders_ingest": STREAMED_ORDERS_SQL,
+    "stream_daily_sales": STREAMED_DAILY_SALES_SQL,
+    "stream_customer_upsert": STREAMED_CUSTOMERS_SQL,
+    "stream_marketing_funnel": MARKETING_PERFORMANCE_VIEW_SQL,
+    "stream_inventory_levels": STREAMED_STOCK_LEVELS_SQL,
 }

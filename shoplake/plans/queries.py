@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
 from shoplake.operators import analytics as A
+from shoplake.operators import estimates as E
+from shoplake.operators import identity as I
+from shoplake.operators import models as M
 from shoplake.operators import quality as Q
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.records import distinct_records
@@ -406,3 +409,35 @@ def quality_checks_of(tables: dict[str, DataFrame]) -> DataFrame:
     }
     return Q.data_quality_report(checks, Q.foreign_key_violations(tables),
                                  Q.key_violations(tables))
+
+
+# --------------------------------------------------------------------------- estimates and models
+
+def approx_distinct_payers_per_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return E.approx_distinct_payers_per_day(_load(spark, landing_dir).orders.table)
+
+
+def approx_distinct_customers_per_campaign(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return E.approx_distinct_customers_per_campaign(_load(spark, landing_dir).sends.table)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return E.approx_order_amount_quantiles(_load(spark, landing_dir).orders.table)
+
+
+def approx_top_reviewed_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The twenty most reviewed products (a top-k report)."""
+    return E.top_reviewed_products(_load(spark, landing_dir).reviews_unkeyed.table, 20)
+
+
+def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return I.identity_clusters(_load(spark, landing_dir).customers.chosen)
+
+
+def send_conversion_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    w = _load(spark, landing_dir)
+    return M.send_conversion_model(w.sends.table, w.campaigns.table)
+
+
+def review_rating_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return M.review_rating_model(_load(spark, landing_dir).reviews_unkeyed.table)
