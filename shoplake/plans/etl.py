@@ -180,7 +180,7 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         ok = [e for e in ENTITY_SOURCE if e not in run.failed]
         step("rejects", lambda: reduce(DataFrame.unionByName, [
             w.entity(e, keyed=False).rejects.select(F.lit(e).alias("entity"), "*") for e in ok]))
-        step("audit", lambda: QS.audit_counts_of(w).where(F.col("entity").isin(ok)))
+        step("audit", lambda: audit_from_written(run, previous, landing_dir, ok))
         if not run.failed:
             step("data_quality", lambda: QS.quality_checks_of(run.tables()))
             register_views(run)
@@ -193,6 +193,35 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     return run
 
 
+def audit_from_written(run: EtlRun, previous: EtlRun | None, landing_dir: str,
+                       entities: list[str]) -> DataFrame:
+    """Per entity: records read, loaded, rejected and superseded, from the written tables.
+
+    Loaded rows are the table's growth over the previous version (loads only
+    insert or update), rejected rows come from the written rejects, and the
+    records read are the distinct landing records; superseded is the rest.
+    """
+    spark = run.spark
+    parts = []
+    for entity in entities:
+        source = ENTITY_SOURCE[entity]
+        before = 0 if previous is None else previous.table(entity).count()
+        read = SRC.read_landing(spark, landing_dir, source).select("source_file", "record_no")
+        parts.append(read.agg(F.count_distinct("source_file", "record_no").alias("rows_read"))
+                     .select(F.lit(entity).alias("entity"), "rows_read",
+                             F.lit(run.table(entity).count() - before).cast("long")
+                             .alias("rows_loaded")))
+    counts = reduce(DataFrame.unionByName, parts)
+    rejected = run.table("rejects").groupBy("entity").agg(
+        F.count(F.lit(1)).alias("rows_rejected"))
+    return (counts.join(rejected, "entity", "left")
+            .select("entity", "rows_read", "rows_loaded",
+                    F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long")
+                    .alias("rows_rejected"))
+            .withColumn("rows_superseded", F.col("rows_read") - F.col("rows_loaded")
+                        - F.col("rows_rejected")))
+
+
 def register_views(run: EtlRun) -> None:
     """Register the analytical views over a run's written tables."""
     from shoplake.operators import analytics as A
