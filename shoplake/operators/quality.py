@@ -4,7 +4,8 @@ Relational checks use anti joins on non-null keys (balanced shuffles), with
 the three-valued ``NOT IN`` meaning reproduced where a check promises it: a
 null on the outer side is reported only when the inner side is empty, and a
 null on the inner side hides every row. Both conditions are computed as
-one-row aggregates and applied as filters, never by collecting data.
+two numbers (the inner side's size and null count) fetched before the anti
+join; no rows are collected.
 """
 
 from __future__ import annotations

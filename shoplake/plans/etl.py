@@ -3,13 +3,13 @@
 Layout under a warehouse folder::
 
     runs/<run_id>/<table>      one Parquet folder per table, rejects, audit, checks
-    manifest                   one row per finished step: run_id, step, run_ts
+    manifest                   run_id, step ('started' or 'complete'), run_ts
 
 A run never writes into a folder another run reads: it reads the previous
 complete run's tables and writes a new run folder, and only the final
 ``complete`` manifest row makes the new version current. A stopped run is
-resumed by running it again with the same ``run_id``: steps already recorded
-in the manifest are read back instead of recomputed, and every key and value
+resumed by running it again with the same ``run_id``: tables whose write
+committed are read back instead of recomputed, and every key and value
 is a function of the data and the run's recorded timestamp, so the resumed
 run writes exactly what an uninterrupted one would.
 
@@ -99,7 +99,8 @@ def latest_complete_run(spark: SparkSession, warehouse_dir: str) -> EtlRun | Non
     return EtlRun(spark, warehouse_dir, last["run_id"], last["run_ts"])
 
 
-def _steps_done(spark: SparkSession, warehouse_dir: str, run_id: str) -> tuple[set[str], object]:
+def _run_state(spark: SparkSession, warehouse_dir: str, run_id: str) -> tuple[set[str], object]:
+    """Manifest steps of a run ('started', 'complete') and its recorded timestamp."""
     manifest = read_manifest(spark, warehouse_dir)
     if manifest is None:
         return set(), None
@@ -107,6 +108,15 @@ def _steps_done(spark: SparkSession, warehouse_dir: str, run_id: str) -> tuple[s
     return {r["step"] for r in rows}, (rows[0]["run_ts"] if rows else None)
 
 
+def _written(run: "EtlRun", name: str) -> bool:
+    """True when a step's table was committed (its folder reads as Parquet)."""
+    try:
+        run.table(name).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             run_id: str | None = None, run_ts: dt.datetime | None = None,
             stop_after: str | None = None) -> EtlRun:
@@ -119,11 +129,13 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     SRC.require_columns(spark, landing_dir)
     SRC.require_not_empty(spark, landing_dir)
     run_id = run_id or uuid.uuid4().hex
-    done, recorded_ts = _steps_done(spark, warehouse_dir, run_id)
-    if "complete" in done:
+    state, recorded_ts = _run_state(spark, warehouse_dir, run_id)
+    if "complete" in state:
         return EtlRun(spark, warehouse_dir, run_id, recorded_ts)
     run_ts = recorded_ts or run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = EtlRun(spark, warehouse_dir, run_id, run_ts)
+    if "started" not in state:
+        _record(spark, warehouse_dir, run_id, run_ts, "started")
     previous = latest_complete_run(spark, warehouse_dir)
     existing = previous.tables() if previous is not None else None
     w = WarehouseLoad(spark, landing_dir, keys=True, run_ts=run_ts, existing=existing)
@@ -132,11 +144,13 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         pass
 
     def step(name: str, build) -> DataFrame:
-        """Write ``build()`` as table ``name`` once per run and return it read back."""
-        if name not in done:
+        """Write ``build()`` as table ``name`` once per run and return it read back.
+
+        A table folder appears only when its write job commits, so a step
+        whose folder reads is finished and a resumed run skips it.
+        """
+        if not _written(run, name):
             build().write.mode("overwrite").parquet(run.path(name))
-            _record(spark, warehouse_dir, run_id, run_ts, name)
-            done.add(name)
         if stop_after == name:
             raise Stop(name)
         return run.table(name)
@@ -184,8 +198,7 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         if not run.failed:
             step("data_quality", lambda: QS.quality_checks_of(run.tables()))
             register_views(run)
-            if "complete" not in done:
-                _record(spark, warehouse_dir, run_id, run_ts, "complete")
+            _record(spark, warehouse_dir, run_id, run_ts, "complete")
     except Stop:
         return run
     if run.failed:

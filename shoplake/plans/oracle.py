@@ -430,6 +430,12 @@ FROM (
 
 # Dimensions.
 PRODUCTS_VIEW_SQL = _with("SELECT * FROM products")
+PRODUCT_DIMENSION_IN_KEY_ORDER_SQL = _with("""
+SELECT product_pk, product_id, CAST(NULL AS VARCHAR) AS product_name,
+       CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS subcategory,
+       CAST(NULL AS VARCHAR) AS brand, first_seen, last_seen
+FROM dim_products ORDER BY product_pk
+""")
 PRODUCT_FIRST_LAST_SEEN_SQL = _with("SELECT product_id, source, first_seen, last_seen FROM first_last")
 PRODUCT_KEYS_ON_FACTS_SQL = _with("""
 SELECT 'reviews' AS fact, review_id AS fact_id, product_id, product_pk FROM reviews
@@ -661,6 +667,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_audit_counts": LOAD_AUDIT_COUNTS_SQL,
     "products_view": PRODUCTS_VIEW_SQL,
     "product_first_last_seen": PRODUCT_FIRST_LAST_SEEN_SQL,
+    "list_dim_products": PRODUCT_DIMENSION_IN_KEY_ORDER_SQL,
     "attach_product_keys": PRODUCT_KEYS_ON_FACTS_SQL,
     "dim_customers": CUSTOMER_DIMENSION_SQL,
     "preview_customers": FIRST_TWENTY_CUSTOMERS_SQL,

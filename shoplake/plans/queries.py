@@ -212,6 +212,12 @@ def build_dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _load(spark, landing_dir, keys=True).dim_products
 
 
+def list_dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The product dimension in key order, without load times."""
+    dim = _load(spark, landing_dir, keys=True).dim_products
+    return dim.drop("created_at", "updated_at").orderBy("product_pk")
+
+
 def product_first_last_seen(spark: SparkSession, landing_dir: str) -> DataFrame:
     from shoplake.operators.dimensions import product_first_last_seen as seen
     return seen(_load(spark, landing_dir).product_facts)
