@@ -168,8 +168,8 @@ def sales_by_currency_month(orders: DataFrame) -> DataFrame:
 
 
 def ticket_resolution_summary(tickets: DataFrame) -> DataFrame:
-    hours = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
-             - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("resolved_at")) \
+        / F.lit(3_600_000_000.0)
     return tickets.groupBy("priority", "status").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count("resolved_at").alias("resolved_tickets"),

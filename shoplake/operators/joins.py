@@ -50,7 +50,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     keyed = facts.where(has_key)
     hot = F.broadcast(hot_keys(keyed, keys, hot_rows).withColumn("_hot", F.lit(True)))
 
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    # The salt is a hash of the row's identity: deterministic, so a recomputed
+    # task sends every row to the same bucket again.
+    identity = [c for c in ("source_file", "record_no") if c in facts.columns]
+    if len(identity) < 2:
+        identity = facts.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in identity])
     salted_facts = (keyed.join(hot, keys, "left")
                     .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)))
                                 .otherwise(F.lit(0)).cast("long"))

@@ -28,9 +28,6 @@ from shoplake.operators.records import (RECORD, customer_batch_order, distinct_r
                                         keep_first, not_chosen)
 from shoplake.specs import WAREHOUSE
 
-REJECT_COLUMNS = ["source_file", "record_no", "natural_key", "reason"]
-
-
 @dataclass
 class EntityLoad:
     """Outcome of loading one entity.

@@ -35,11 +35,6 @@ from shoplake.plans.load_plan import WarehouseLoad
 from shoplake.sources import landing as SRC
 from shoplake.specs import ENTITY_SOURCE, WAREHOUSE_ORDER
 
-VIEWS = ("vw_sales_by_customer", "vw_sales_by_country", "vw_avg_ticket", "vw_sales_by_date",
-         "vw_reviews_by_product", "vw_competitors_by_product", "vw_inventory_by_product",
-         "vw_marketing_performance")
-
-
 class EtlError(RuntimeError):
     """One or more entities failed; the audit of the run was still written."""
 

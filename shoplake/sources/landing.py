@@ -150,10 +150,9 @@ def source_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def require_not_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stop with an error naming every missing or empty landing table; else return the sizes."""
-    sizes = source_sizes(spark, landing_dir).cache()
+    sizes = source_sizes(spark, landing_dir)
     failed = [r["source"] for r in sizes.filter(~F.col("passed")).select("source").collect()]
     if failed:
-        sizes.unpersist()
         raise LandingError("empty or missing landing tables: " + ", ".join(sorted(failed)))
     return sizes
 
