@@ -161,10 +161,26 @@ def load_customers(raw: DataFrame, existing: DataFrame | None = None, run_ts=Non
                       distinct_records(cleaned.select(*RECORD)))
 
 
-def email_owners(chosen_customers: DataFrame) -> DataFrame:
-    """One row per customer email: the customer whose loaded row comes first in landing order."""
-    owners = keep_first(chosen_customers.select("email", "customer_id", "customer_pk", "landed_at",
-                                                "source_file", "record_no"), ["email"])
+def email_owners(chosen_customers: DataFrame, table: DataFrame | None = None) -> DataFrame:
+    """One row per customer email and the customer that owns it.
+
+    Rows of this load come first, in landing order; customers of earlier
+    loads that this load did not touch (from ``table``, the customers table
+    after the load) follow, lowest customer_pk first.
+    """
+    batch = chosen_customers.select(
+        "email", "customer_id", "customer_pk", F.lit(0).alias("_from"), "landed_at",
+        "source_file", "record_no")
+    if table is not None:
+        earlier = table.join(chosen_customers.select("customer_id"), "customer_id", "left_anti")
+        batch = batch.unionByName(earlier.select(
+            "email", "customer_id", "customer_pk", F.lit(1).alias("_from"),
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+            F.lit(None).cast("string").alias("source_file"),
+            F.lit(None).cast("long").alias("record_no")))
+    order = [F.col("_from"), F.col("landed_at"), F.col("source_file"), F.col("record_no"),
+             F.col("customer_pk")]
+    owners = keep_first(batch.where(F.col("email").isNotNull()), ["email"], order)
     return owners.select(F.col("email").alias("payer_email"), "customer_id", "customer_pk")
 
 
@@ -193,6 +209,7 @@ def match_payers(payments: DataFrame, owners: DataFrame, **join_opts) -> DataFra
 
 def load_orders(raw_payments: DataFrame, chosen_customers: DataFrame,
                 existing: DataFrame | None = None, run_ts=None, keys: bool = True,
+                customers_table: DataFrame | None = None,
                 **join_opts) -> tuple[EntityLoad, DataFrame]:
     """Payments to orders, plus the quarantine of every payment record not loaded.
 
@@ -200,12 +217,14 @@ def load_orders(raw_payments: DataFrame, chosen_customers: DataFrame,
     that fits decimal(12,2), a status of at most 50 and a currency of at most
     10 characters, and a payer mail some loaded customer holds (the first
     such customer in landing order). Per transaction the first candidate in
-    landing order becomes the order. Returns (load, quarantine).
+    landing order becomes the order. ``customers_table`` (the customers table
+    after an incremental load) lets payer mails also match customers loaded
+    earlier. Returns (load, quarantine).
     """
     spec = WAREHOUSE["orders"]
     now = _run_ts(run_ts)
     cleaned = clean_payments(raw_payments)
-    owners = email_owners(chosen_customers)
+    owners = email_owners(chosen_customers, customers_table)
     to_match = cleaned.where(F.col("_reason").isNull())
     matched = match_payers(to_match, owners, **join_opts).withColumn(
         "_reason", F.when(F.col("customer_id").isNull(), F.lit("unknown_customer")))

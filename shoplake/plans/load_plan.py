@@ -60,9 +60,10 @@ class WarehouseLoad:
 
     @cached_property
     def _orders(self) -> tuple[LD.EntityLoad, DataFrame]:
+        earlier = self.customers.table if "customers" in self.existing else None
         return LD.load_orders(self.landing("payment_transactions"), self.customers.chosen,
                               self.existing.get("orders"), self.run_ts, self.keys,
-                              **self.join_opts)
+                              customers_table=earlier, **self.join_opts)
 
     @property
     def orders(self) -> LD.EntityLoad:

@@ -155,3 +155,21 @@ def test_facts_of_unknown_customers_are_rejected(spark):
     assert reasons == [("None", "null_key"), ("R2", "unknown_customer"),
                        ("R3", "unknown_customer")]
     assert load.superseded.count() == 1
+
+
+def test_later_load_matches_payers_of_earlier_customers(spark):
+    first = LD.load_customers(landing_df(spark, "customers_master", customers_rows()),
+                              run_ts=dt.datetime(2024, 1, 1))
+    table = spark.createDataFrame(first.table.collect(), first.table.schema)
+    batch = landing_df(spark, "customers_master", [
+        {"customer_id": "C9", "email": "nine@x.example", "source_file": "f9", "record_no": 0}])
+    second = LD.load_customers(batch, existing=table, run_ts=dt.datetime(2024, 6, 1))
+    payments = landing_df(spark, "payment_transactions", [
+        {"payment_id": "P1", "transaction_id": "T1", "amount": "1", "email": "nine@x.example"},
+        {"payment_id": "P2", "transaction_id": "T2", "amount": "2", "email": "shared@x.example"},
+        {"payment_id": "P3", "transaction_id": "T3", "amount": "3", "email": "uno2@x.example"}])
+    load, quarantine = LD.load_orders(payments, second.chosen, customers_table=second.table)
+    owners = {r["order_id"]: r["customer_id"] for r in load.table.collect()}
+    # the shared mail goes to the lowest existing key among earlier customers (C2 before C4)
+    assert owners == {"T1": "C9", "T2": "C2", "T3": "C1"}
+    assert quarantine.count() == 0

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import quality as Q
 from shoplake.plans import warehouse_jobs as WJ
 from shoplake.plans.etl import run_etl
 from shoplake.session import new_run_folder
@@ -25,19 +26,30 @@ def test_resumed_run_equals_uninterrupted(spark, sample):
     assert all(r["differing_rows"] == 0 for r in rows), rows
 
 
-def test_checks_find_nothing_on_a_correct_load(spark, sample):
-    fk = WJ.foreign_key_violations(spark, sample).collect()
+@pytest.fixture(scope="module")
+def run(spark, sample):
+    return run_etl(spark, sample, new_run_folder(spark, "warehouse"))
+
+
+def test_checks_find_nothing_on_a_correct_load(run):
+    fk = Q.foreign_key_violations(run.tables()).collect()
     assert len(fk) == 18
-    keys = WJ.key_violations(spark, sample).collect()
+    assert all(r["violations"] == 0 for r in fk
+               if r["column_name"] not in ("date_pk", "sent_date_pk", "open_date_pk",
+                                           "start_date_pk", "end_date_pk"))
+    keys = Q.key_violations(run.tables()).collect()
     assert len(keys) == 20
     assert all(r["duplicate_values"] == 0 and r["null_rows"] == 0 for r in keys)
-    report = {r["check_name"]: r["findings"] for r in WJ.data_quality_report(spark, sample).collect()}
+    report = {r["check_name"]: r["findings"] for r in run.table("data_quality").collect()}
     assert len(report) == 9
     assert report["orphan_orders"] == 0 and report["key_violations"] == 0
 
 
-def test_audit_balances(spark, sample):
-    run = run_etl(spark, sample, new_run_folder(spark, "warehouse"))
+def test_quality_job_reports_nine_checks(spark, sample):
+    assert WJ.data_quality_report(spark, sample).count() == 9
+
+
+def test_audit_balances(spark, run):
     audit = run.table("audit").collect()
     assert len(audit) == 8
     for r in audit:
