@@ -9,7 +9,8 @@ edges per customer. Components are found by minimum-label propagation:
 tokens take the least label of their customers, customers the least label of
 their tokens, until no label changes. Each round is two grouped minimums and
 two joins; the join on tokens is salted for hot tokens, and every round's
-labels are checkpointed in the shared checkpoint folder to cut lineage.
+labels are written to the shared checkpoint folder and read back, which cuts
+the lineage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
 from shoplake.operators.joins import lookup_join
-from shoplake.session import checkpoint_root
+from shoplake.session import materialize
 
 MIN_PHONE_DIGITS = 7
 
@@ -37,10 +38,8 @@ def identity_links(customers: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, links: DataFrame, **join_opts) -> DataFrame:
     """Least node id of each node's component in the node-token graph (node_id, label)."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select(F.col("customer_id"), F.col("customer_id").alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(nodes.select(F.col("customer_id"),
+                                      F.col("customer_id").alias("label")), "labels")
     while True:
         token_labels = (links.join(labels, "customer_id")
                         .groupBy("token").agg(F.min("label").alias("token_label")))
@@ -51,7 +50,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, **join_opts) -> Dat
                            F.least("label", F.coalesce("proposed", "label")).alias("label"),
                            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label"))
                            .alias("_moved")))
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated, "labels")
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:

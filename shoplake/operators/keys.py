@@ -4,9 +4,9 @@ New natural keys get ``greatest existing key + rank`` where rank is the key's
 position in plain string order among the new keys. The rank is computed
 without a single-partition window: the new keys are range-partitioned, each
 range is numbered locally, and a tiny table of per-range counts gives every
-range its offset. The numbering is materialised with ``checkpoint`` in the
-shared checkpoint folder, so both uses of it see the same rows even when a
-stage is recomputed after a lost executor. The resulting keys depend only on
+range its offset. The numbering is written once to the shared checkpoint
+folder and read back, so both uses of it see the same rows even when a stage
+is recomputed after a lost executor. The resulting keys depend only on
 the data, never on partitioning.
 """
 
@@ -15,21 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.session import checkpoint_root
+from shoplake.session import materialize
 
 
 def rank_keys(new_keys: DataFrame, key: str, key_col: str, start: int = 0,
               partitions: int | None = None) -> DataFrame:
     """Number the distinct non-null values of ``key`` as ``start + 1, start + 2, ...`` in key order."""
     spark = new_keys.sparkSession
-    checkpoint_root(spark)
     ids = new_keys.select(key).where(F.col(key).isNotNull()).distinct()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (ids.repartitionByRange(n, key)
              .withColumn("_part", F.spark_partition_id()))
     local = local.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(key)))
-    local = local.checkpoint(eager=True)
+    local = materialize(local, "keys")
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a bounded table, so a single-partition
     # running sum and a broadcast are safe.

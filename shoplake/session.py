@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive execution for
 # runtime broadcast/skew decisions, and ANSI casts (we use try_* casts where
@@ -54,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/shoplake-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the rows only
+    once (a checkpoint of an unpersisted plan computes them twice), and the
+    written table survives the loss of any executor.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
