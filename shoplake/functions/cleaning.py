@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space: Java's \s under UNICODE_CHARACTER_CLASS, i.e. tabs,
-# newlines, no-break and ideographic spaces as well as the plain space.
-_WS = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad through hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # Country codes the exports abbreviate, and the names the warehouse stores.
 COUNTRY_CODES = {"MX": "Mexico", "BR": "Brasil", "AR": "Argentina", "CO": "Colombia"}
@@ -36,7 +40,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_email(c: Column | str) -> Column:
