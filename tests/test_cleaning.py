@@ -1,4 +1,4 @@
-"""The shared cleaning rules on hand-built values, odd ones included."""
+"""The shared cleaning rules on hand-built values, odd ones included (mails are made up)."""
 
 import datetime as dt
 from decimal import Decimal

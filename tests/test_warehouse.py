@@ -65,3 +65,17 @@ def test_missing_landing_table_stops_the_load(spark, tmp_path):
     with pytest.raises(Exception) as err:
         run_etl(spark, str(tmp_path), new_run_folder(spark, "warehouse"))
     assert "customers_master" in str(err.value)
+
+
+def test_create_warehouse_writes_empty_typed_tables(spark):
+    from shoplake.plans.warehouse_setup import create_warehouse
+    from shoplake.specs import WAREHOUSE
+    folder = new_run_folder(spark, "empty-warehouse")
+    rows = create_warehouse(spark, folder).collect()
+    assert len(rows) == 11
+    for r in rows:
+        table = spark.read.parquet(f"{folder}/{r['table_name']}")
+        assert table.count() == 0
+        assert [f.name for f in table.schema.fields] == WAREHOUSE[r["table_name"]].columns
+    with pytest.raises(Exception):
+        create_warehouse(spark, folder)
