@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, quality_rules
+from shoplake.llm import decontamination, quality_rules, simhash, token_counts, token_files
+from shoplake.session import new_run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +24,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how many words of them."""
     return decontamination.contamination_report(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from token files."""
+    path = new_run_folder(spark, "tokens")
+    token_files.write_tokens(
+        _table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), path)
+    return token_files.token_checksums(token_files.read_tokens(spark, path))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a 512-token context."""
+    return token_counts.count_tokens(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash and the near-duplicate component it belongs to."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
