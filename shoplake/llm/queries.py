@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, quality_rules, simhash, token_counts, token_files
+from shoplake.llm import (
+    decontamination, personal_data, piece_lattice, quality_rules, secret_scan, simhash,
+    site_quality, token_counts, token_files)
 from shoplake.session import new_run_folder
 
 
@@ -48,3 +50,26 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash and the near-duplicate component it belongs to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials or random strings."""
+    return secret_scan.scan_secrets(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds mail addresses, phone, card and account numbers and the like."""
+    return personal_data.scan_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def site_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text and its site, and whether to keep it."""
+    return site_quality.judge_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the score of the best and next way to cut it."""
+    return piece_lattice.segment_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
