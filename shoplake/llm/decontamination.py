@@ -23,14 +23,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.expressions import bound
+from shoplake.llm.expressions import DOC_KEY, bound, document_key, rows_by_key
 from shoplake.session import materialize
 
 WINDOW_WORDS = 10
 #: Beyond so many distinct benchmark terms (about 100 MB) they are joined by shuffle.
 BROADCAST_TERMS = 1_000_000
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-DOC_KEY = ["id_key", "text_key"]
 
 
 def words_of(text: Column) -> Column:
@@ -42,13 +41,6 @@ def words_of(text: Column) -> Column:
     return F.split(trimmed, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """doc_id, text and the key of a document: its id and what its text hashes to."""
-    return docs.select(
-        "doc_id", "text", F.xxhash64("doc_id").alias("id_key"),
-        F.xxhash64("text", F.col("doc_id").isNull()).alias("text_key"))
-
-
 def benchmark_terms(benchmark: DataFrame) -> DataFrame:
     """item_id and words of every benchmark item that has words."""
     return (benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
@@ -63,7 +55,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    words = _with_key(docs).select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
+    words = docs.select("doc_id", document_key()[1], words_of(F.col("text")).alias("words"))
     counted = words.select(
         "doc_id", "text_key", F.when(F.element_at("words", 1) == "", 0).otherwise(F.size("words"))
         .alias("n_words"), F.posexplode_outer("words").alias("pos", "term_word"))
@@ -109,7 +101,7 @@ def phrase_matches(docs: DataFrame, alignments: DataFrame, items: DataFrame,
     """Per document key, ``matches``: (start, words, item_id) of each window found word by word."""
     wanted = (alignments.join(items, "item_id").groupBy(*DOC_KEY)
               .agg(F.collect_list(F.struct("item_id", "shift", "item_words")).alias("wanted")))
-    texts = (_with_key(docs).select(*DOC_KEY, "text").join(wanted, DOC_KEY)
+    texts = (docs.select(*document_key(), "text").join(wanted, DOC_KEY)
              .dropDuplicates(DOC_KEY))
 
     def windows(words: Column, w: Column) -> Column:
@@ -164,3 +156,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(item_ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
         (F.size(item_ids) > 0).alias("contaminated"))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark passage, with their own columns."""
+    hit = (find_contamination(docs.select("doc_id", "text"), benchmark)
+           .where(F.size("matches") > 0).select(*DOC_KEY))
+    return rows_by_key(docs).join(hit, DOC_KEY, "left_anti").select("doc.*")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    decontamination, personal_data, piece_lattice, quality_rules, secret_scan, simhash,
-    site_quality, token_counts, token_files)
+    decontamination, page_text, personal_data, piece_lattice, quality_rules, secret_scan,
+    simhash, site_quality, token_counts, token_files)
 from shoplake.session import new_run_folder
 
 
@@ -49,7 +49,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash and the near-duplicate component it belongs to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +74,8 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with the score of the best and next way to cut it."""
     return piece_lattice.segment_documents(
         _table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract_texts(_table(spark, tables_dir, "pages"))

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.expressions import DOC_KEY, document_key, rows_by_key
 from shoplake.operators.components import component_roots
 from shoplake.session import materialize
 
@@ -58,17 +59,18 @@ def fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
 
 
 def add_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of each document."""
+    """doc_id, text_key and fingerprint (a signed 64-bit integer) of each document."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py() or b"", shingle_words)
                       for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(prints, pa.int64())],
+                ["doc_id", "text_key", "fingerprint"])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(compute, f"doc_id {doc_type}, fingerprint long"))
+    return (docs.select("doc_id", document_key()[1], F.col("text").cast("binary").alias("text"))
+            .mapInArrow(compute, f"doc_id {doc_type}, text_key long, fingerprint long"))
 
 
 def _walk(values: np.ndarray, pairs: tuple[np.ndarray, ...], max_bits: int) -> np.ndarray:
@@ -209,7 +211,11 @@ def near_links(prints: DataFrame, max_bits: int, max_group: int = MAX_GROUP) ->
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                     max_group: int = MAX_GROUP) -> DataFrame:
-    """doc_id, fingerprint and component_id (the least doc_id reachable) of each document."""
+    """doc_id, text_key, fingerprint, root and component_id of each document.
+
+    ``component_id`` is the least doc_id that can be reached over links, ``root`` the least
+    fingerprint.
+    """
     prints = materialize(add_fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                            "fingerprints")
@@ -217,5 +223,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     rooted = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    return prints.join(components, "fingerprint")
+
+
+def one_per_component(docs: DataFrame, **options) -> DataFrame:
+    """One document of each component, with its own columns: that of the least id.
+
+    Of rows that repeat an id, the one with the least text hash stays; ids come before null.
+    """
+    found = near_duplicates(docs, **options)
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    chosen = materialize(found.groupBy("root").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("n"))
+                         .select(F.xxhash64("first.doc_id").alias("id_key"), "first.text_key", "n"), "chosen")
+    kept = rows_by_key(docs).join(chosen, DOC_KEY)
+    # Exact repeats of a row share its key; they can only be in components of several rows.
+    alone, shared = kept.where("n = 1"), kept.where("n > 1")
+    return alone.unionByName(shared.dropDuplicates(DOC_KEY)).select("doc.*")
