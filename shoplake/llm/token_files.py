@@ -21,6 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.chunks import WORD, ChunkCache
+from shoplake.llm.token_counts import byte_symbols
 
 END_ID = 1
 WRITE_OPTIONS = {
@@ -45,12 +47,12 @@ WRITE_OPTIONS = {
 class WordEncoder:
     """Ids of texts as little-endian 32-bit integers, remembered by word.
 
-    For tokenizers that lower-case, drop white space, split letters from signs and never join
-    words across white space.
+    For byte-level tokenizers that compose (NFC) and lower-case a text, drop its white space and
+    split letters from signs. Plain words then go to the tokenizer's model without those steps.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.symbols = tokenizer, tokenizer.model, byte_symbols()
         self.cache = ChunkCache(self._encode)
 
     def _encode(self, word: str) -> bytes:
@@ -58,9 +60,14 @@ class WordEncoder:
         core = word.rstrip(".,;:!?")
         if core != word and core[-1:].isalnum():
             return self.cache[core] + self.cache[word[len(core):]]
-        if word.isascii() and "<" not in word and (lower := word.lower()) != word:
-            return self.cache[lower]
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        lower = word.lower()
+        # A capital sigma becomes another letter at the end of a word.
+        if word.isalpha() and lower.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+            if lower != word:
+                return self.cache[lower]
+            ids = [t.id for t in self.model.tokenize("".join([self.symbols[b] for b in word.encode()]))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
