@@ -58,7 +58,7 @@ class WordEncoder:
     def _encode(self, word: str) -> bytes:
         # Sentence ends and capitals share the ids of the plain word.
         core = word.rstrip(".,;:!?")
-        if core != word and core[-1:].isalnum():
+        if core != word and core[-1:].lower().isalnum() and is_normalized("NFC", core):
             return self.cache[core] + self.cache[word[len(core):]]
         lower = word.lower()
         # A capital sigma becomes another letter at the end of a word.
