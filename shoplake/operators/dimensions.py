@@ -31,9 +31,11 @@ def _run_ts(run_ts) -> Column:
 
 
 def product_sightings(facts: dict[str, DataFrame]) -> DataFrame:
-    """(product_id, priority, source, seen_at) over the three product facts; null ids dropped."""
+    """(product_id, priority, source, seen_at) over the product facts at hand; null ids dropped."""
     parts = []
     for priority, (name, date_col) in enumerate(PRODUCT_SOURCES):
+        if name not in facts:
+            continue
         parts.append(facts[name].where(F.col("product_id").isNotNull()).select(
             "product_id", F.lit(priority).alias("priority"), F.lit(name).alias("source"),
             F.col(date_col).cast("timestamp_ntz").alias("seen_at")))

@@ -3,7 +3,7 @@
 Layout under a warehouse folder::
 
     runs/<run_id>/<table>      one Parquet folder per table, rejects, audit, checks
-    manifest                   run_id, step ('started' or 'complete'), run_ts
+    manifest                   run_id, step ('started', 'failed:<entity>' or 'complete'), run_ts
 
 A run never writes into a folder another run reads: it reads the previous
 complete run's tables and writes a new run folder, and only the final
@@ -11,7 +11,8 @@ complete run's tables and writes a new run folder, and only the final
 resumed by running it again with the same ``run_id``: tables whose write
 committed are read back instead of recomputed, and every key and value
 is a function of the data and the run's recorded timestamp, so the resumed
-run writes exactly what an uninterrupted one would.
+run writes exactly what an uninterrupted one would. Where an entity failed,
+the tables that were built without it are built again.
 
 Shared intermediate results (the chosen customer rows, the product facts
 before product keys) are written once as staging tables and read back, which
@@ -35,6 +36,14 @@ from shoplake.plans.load_plan import WarehouseLoad
 from shoplake.sources import landing as SRC
 from shoplake.specs import ENTITY_SOURCE, WAREHOUSE_ORDER
 
+#: Product facts: name of the load without product keys, its staging table, the keyed load.
+PRODUCT_FACTS = {
+    "reviews": ("reviews_unkeyed", "_staging_reviews", "reviews"),
+    "competitor_pricing": ("prices_unkeyed", "_staging_competitor_pricing", "prices"),
+    "inventory_adjustments": ("inventory_unkeyed", "_staging_inventory_adjustments", "inventory"),
+}
+
+
 class EtlError(RuntimeError):
     """One or more entities failed; the audit of the run was still written."""
 
@@ -104,12 +113,18 @@ def _run_state(spark: SparkSession, warehouse_dir: str, run_id: str) -> tuple[se
 
 
 def _written(run: "EtlRun", name: str) -> bool:
-    """True when a step's table was committed (its folder reads as Parquet)."""
-    try:
-        run.table(name).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when a step's table was committed: its folder holds the writer's success marker."""
+    jvm = run.spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{run.path(name)}/_SUCCESS")
+    return marker.getFileSystem(run.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _built_without(failed: set[str]) -> set[str]:
+    """Tables that an attempt wrote without the rows of its failed entities."""
+    if not failed:
+        return set()
+    shared = {"rejects", "audit"}
+    return shared | {"products", "dim_products", *PRODUCT_FACTS} if failed & set(PRODUCT_FACTS) else shared
 
 
 def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
@@ -135,21 +150,39 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     existing = previous.tables() if previous is not None else None
     w = WarehouseLoad(spark, landing_dir, keys=True, run_ts=run_ts, existing=existing)
 
+    redo = _built_without({s.removeprefix("failed:") for s in state if s.startswith("failed:")})
+
     class Stop(Exception):
         pass
 
     def step(name: str, build) -> DataFrame:
         """Write ``build()`` as table ``name`` once per run and return it read back.
 
-        A table folder appears only when its write job commits, so a step
-        whose folder reads is finished and a resumed run skips it.
+        A resumed run skips tables that were committed, unless they lack an entity that failed.
         """
-        if not _written(run, name):
+        if name in redo or not _written(run, name):
             build().write.mode("overwrite").parquet(run.path(name))
+            redo.discard(name)
         if stop_after == name:
             raise Stop(name)
         return run.table(name)
 
+    def guarded(entity: str, build) -> None:
+        """Run ``build``; a failure is kept for the end, so that the other entities go on."""
+        try:
+            build()
+        except Stop:
+            raise
+        except Exception as exc:
+            run.failed[entity] = f"{type(exc).__name__}: {exc}"
+            _record(spark, warehouse_dir, run_id, run_ts, f"failed:{entity}")
+
+    def stage(attr: str, staging: str) -> None:
+        load = getattr(w, attr)
+        staged = step(staging, lambda: load.table)
+        w.replace(attr, LD.EntityLoad(load.entity, staged, load.new, load.chosen,
+                                      load.rejects, load.superseded, load.records))
+
     try:
         customers = w.customers
         table = step("customers", lambda: customers.table)
@@ -160,31 +193,17 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
                                              customers.records))
         for name, attr in (("orders", "orders"), ("support_tickets", "tickets"),
                            ("marketing_sends", "sends"), ("campaigns", "campaigns")):
-            try:
-                step(name, lambda a=attr: getattr(w, a).table)
-            except Stop:
-                raise
-            except Exception as exc:  # one entity's failure must not stop the others
-                run.failed[name] = f"{type(exc).__name__}: {exc}"[:500]
+            guarded(name, lambda n=name, a=attr: step(n, lambda: getattr(w, a).table))
         if "orders" not in run.failed:
             step("quarantine_payments", lambda: w.quarantine)
-        for attr, staging in (("reviews_unkeyed", "_staging_reviews"),
-                              ("prices_unkeyed", "_staging_competitor_pricing"),
-                              ("inventory_unkeyed", "_staging_inventory_adjustments")):
-            load = getattr(w, attr)
-            staged = step(staging, lambda ld=load: ld.table)
-            w.replace(attr, LD.EntityLoad(load.entity, staged, load.new, load.chosen,
-                                          load.rejects, load.superseded, load.records))
-        step("products", lambda: w.products)
-        w.replace("dim_products", step("dim_products", lambda: w.dim_products))
-        for name, attr in (("reviews", "reviews"), ("competitor_pricing", "prices"),
-                           ("inventory_adjustments", "inventory")):
-            try:
-                step(name, lambda a=attr: getattr(w, a).table)
-            except Stop:
-                raise
-            except Exception as exc:
-                run.failed[name] = f"{type(exc).__name__}: {exc}"[:500]
+        for name, (attr, staging, _) in PRODUCT_FACTS.items():
+            guarded(name, lambda a=attr, st=staging: stage(a, st))
+        w.left_out = set(run.failed)
+        if w.product_facts:
+            step("products", lambda: w.products)
+            w.replace("dim_products", step("dim_products", lambda: w.dim_products))
+        for name in w.product_facts:
+            guarded(name, lambda n=name: step(n, lambda: getattr(w, PRODUCT_FACTS[n][2]).table))
         step("dim_date", lambda: w.dim_date)
         ok = [e for e in ENTITY_SOURCE if e not in run.failed]
         step("rejects", lambda: reduce(DataFrame.unionByName, [

@@ -40,6 +40,8 @@ class WarehouseLoad:
         self.existing = existing or {}
         self.calendar = calendar
         self.join_opts = join_opts or {}
+        #: Product facts that failed to load: products are built from the others.
+        self.left_out: set[str] = set()
         self._landing: dict[str, DataFrame] = {}
 
     def landing(self, name: str) -> DataFrame:
@@ -111,10 +113,10 @@ class WarehouseLoad:
 
     @property
     def product_facts(self) -> dict[str, DataFrame]:
-        """The three product facts as tables after this load (product keys not yet attached)."""
-        return {"reviews": self.reviews_unkeyed.table,
-                "competitor_pricing": self.prices_unkeyed.table,
-                "inventory_adjustments": self.inventory_unkeyed.table}
+        """The product facts as tables after this load (product keys not yet attached)."""
+        return {name: self.entity(name, keyed=False).table
+                for name in ("reviews", "competitor_pricing", "inventory_adjustments")
+                if name not in self.left_out}
 
     @cached_property
     def products(self) -> DataFrame:

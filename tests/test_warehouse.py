@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import quality as Q
 from shoplake.plans import warehouse_jobs as WJ
-from shoplake.plans.etl import run_etl
+from shoplake.operators import loads as LD
+from shoplake.plans.etl import EtlError, run_etl
 from shoplake.session import new_run_folder
+from shoplake.specs import WAREHOUSE_ORDER
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,32 @@ def test_resumed_run_equals_uninterrupted(spark, sample):
     assert all(r["differing_rows"] == 0 for r in rows), rows
 
 
+def test_failed_entities_do_not_stop_the_others_and_can_be_resumed(spark, sample, run, monkeypatch):
+    warehouse = new_run_folder(spark, "warehouse")
+
+    def broken(*args, **kwargs):
+        raise ValueError("made up for the test: " + "x" * 600)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LD, "load_reviews", broken)
+        patch.setattr(LD, "load_support_tickets", broken)
+        with pytest.raises(EtlError, match="reviews: ValueError.*x{600}"):
+            run_etl(spark, sample, warehouse, run_id="again", run_ts=run.run_ts)
+    partial = type(run)(spark, warehouse, "again", run.run_ts)
+    written = {r["entity"] for r in partial.table("audit").collect()}
+    assert written == {"customers", "orders", "marketing_sends", "campaigns", "competitor_pricing",
+                       "inventory_adjustments"}
+
+    # A table whose write was cut short has files but no success marker.
+    (run.table("support_tickets").limit(3).write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(partial.path("support_tickets")))
+    resumed = run_etl(spark, sample, warehouse, run_id="again")
+    for name in [*WAREHOUSE_ORDER, "audit", "rejects", "data_quality"]:
+        a, b = resumed.table(name), run.table(name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
 @pytest.fixture(scope="module")
 def run(spark, sample):
     return run_etl(spark, sample, new_run_folder(spark, "warehouse"))
