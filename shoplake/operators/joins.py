@@ -28,9 +28,9 @@ DEFAULT_SALT_BUCKETS = 32
 
 
 def hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows (at most ``rows / hot_rows`` of them)."""
+    """Keys with at least ``hot_rows`` rows (at most ``rows / hot_rows`` of them), and ``_rows``."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= hot_rows).select(*keys))
+            .where(F.col("_rows") >= hot_rows))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "left",
@@ -48,7 +48,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
     keyed = facts.where(has_key)
-    hot = F.broadcast(hot_keys(keyed, keys, hot_rows).withColumn("_hot", F.lit(True)))
+    buckets = F.greatest(F.ceil(F.col("_rows") / hot_rows).cast("long"), F.lit(salt_buckets).cast("long"))
+    hot = F.broadcast(hot_keys(keyed, keys, hot_rows).select(*keys, buckets.alias("_buckets")))
 
     # The salt is a hash of the row's identity: deterministic, so a recomputed
     # task sends every row to the same bucket again.
@@ -57,14 +58,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how:
         identity = facts.columns
     row_hash = F.xxhash64(*[F.col(c) for c in identity])
     salted_facts = (keyed.join(hot, keys, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)))
-                                .otherwise(F.lit(0)).cast("long"))
-                    .drop("_hot"))
+                    .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_buckets")),
+                                                     F.lit(0).cast("long")))
+                    .drop("_buckets"))
     salted_lookup = (lookup.join(hot, keys, "left")
                      .select(*lookup.columns, F.explode(
-                         F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                         .otherwise(F.array(F.lit(0)))).alias("_salt"))
-                     .withColumn("_salt", F.col("_salt").cast("long")))
+                         F.sequence(F.lit(0).cast("long"),
+                                    F.coalesce(F.col("_buckets"), F.lit(1)) - 1)).alias("_salt")))
     joined = salted_facts.join(salted_lookup, keys + ["_salt"], how).drop("_salt")
     if how == "inner":
         return joined
