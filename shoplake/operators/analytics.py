@@ -12,9 +12,13 @@ Means are that exact sum divided by the count, as a double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import materialize
+
 MONEY_SUM = "decimal(22,2)"
 
 
@@ -217,6 +221,53 @@ def inventory_consistency_check(inventory: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def daily_inventory_snapshot(inventory: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Closing stock per product, warehouse and day, from a pair's first movement on.
+
+    Days run to the last movement day of all products, within the two bounds. A pair's stock stays
+    as its latest movement left it, so each day with movements also stands for the days until the next.
+    """
+    moved = inventory.where(F.col("adjustment_date").isNotNull())
+    pair = ["product_id", "warehouse"]
+    days = materialize(moved.groupBy(*pair, F.to_date("adjustment_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(F.coalesce(F.col("quantity_change").cast("long"), F.lit(0))).alias("net_change"),
+        F.max(F.struct("adjustment_date", "adjustment_id", "new_stock")).alias("last")), "stock-days")
+    latest = days.agg(F.max("day")).first()[0]
+    end = F.lit(min(latest, last_day) if latest else last_day)
+    following = F.lead("day").over(Window.partitionBy(*pair).orderBy("day"))
+    until = F.least(F.coalesce(F.date_sub(following, 1), end), end)
+    since = F.greatest("day", F.lit(first_day))
+    spans = days.withColumn("until", until).withColumn("since", since).where("since <= until")
+    own_day = F.col("stock_day") == F.col("day")
+    return spans.withColumn("stock_day", F.explode(F.sequence("since", "until"))).select(
+        *pair, "stock_day", F.when(own_day, F.col("movements")).otherwise(0).alias("movements"),
+        F.when(own_day, F.col("net_change")).otherwise(0).alias("net_change"),
+        F.col("last.new_stock").alias("closing_stock"), (F.col("last.new_stock") <= 0).alias("out_of_stock"))
+
+
+def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
+    """How often failed payments were followed by a completed one of the same transaction.
+
+    ``payments`` has transaction_id, payment_method, status (lower-case) and day. A payment without
+    a day or transaction neither recovers nor is recovered.
+    """
+    number = F.datediff("day", F.lit(dt.date(1970, 1, 1)))
+    later = (Window.partitionBy("transaction_id").orderBy(number)
+             .rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    placed = F.col("transaction_id").isNotNull() & F.col("day").isNotNull()
+    recovered = F.min(F.when(F.col("status") == "completed", F.col("day"))).over(later)
+    relevant = payments.where(F.col("status").isin("failed", "completed"))
+    outcomes = relevant.where(placed).withColumn("recovered", recovered).unionByName(
+        relevant.where(~placed).withColumn("recovered", F.lit(None).cast("date")))
+    return (outcomes.where(F.col("status") == "failed").groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("failed_payments"), F.count("recovered").alias("recovered_payments"),
+        F.avg(F.datediff("recovered", "day")).alias("avg_days_to_recovery"))
+        .select("payment_method", "failed_payments", "recovered_payments",
+                (F.col("recovered_payments") / F.col("failed_payments")).alias("recovery_rate"),
+                "avg_days_to_recovery"))
+
+
 def customer_360(customers: DataFrame, orders: DataFrame, reviews: DataFrame,
                  tickets: DataFrame, sends: DataFrame) -> DataFrame:
     """One profile row per loaded customer; every fact is pre-aggregated per customer."""

@@ -529,6 +529,34 @@ SELECT priority, status, count(*) AS tickets, count(resolved_at) AS resolved_tic
        avg(epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0 AS avg_resolution_hours
 FROM tickets GROUP BY priority, status
 """)
+DAILY_STOCK_SQL = _with("""
+SELECT p.product_id, p.warehouse, CAST(d.day AS DATE) AS stock_day,
+       (SELECT count(*) FROM inventory i WHERE i.product_id IS NOT DISTINCT FROM p.product_id
+          AND i.warehouse IS NOT DISTINCT FROM p.warehouse AND CAST(i.adjustment_date AS DATE) = d.day) AS movements,
+       CAST((SELECT coalesce(sum(coalesce(quantity_change, 0)), 0) FROM inventory i
+          WHERE i.product_id IS NOT DISTINCT FROM p.product_id AND i.warehouse IS NOT DISTINCT FROM p.warehouse
+          AND CAST(i.adjustment_date AS DATE) = d.day) AS BIGINT) AS net_change,
+       s.new_stock AS closing_stock, s.new_stock <= 0 AS out_of_stock
+FROM (SELECT product_id, warehouse, min(CAST(adjustment_date AS DATE)) AS first_day FROM inventory
+      WHERE adjustment_date IS NOT NULL GROUP BY ALL) p
+JOIN (SELECT CAST(unnest(generate_series(greatest(min(CAST(adjustment_date AS DATE)), DATE '2023-01-01'),
+                                         least(max(CAST(adjustment_date AS DATE)), DATE '2025-12-31'),
+                                         INTERVAL 1 DAY)) AS DATE) AS day FROM inventory) d ON d.day >= p.first_day
+JOIN (SELECT *, lead(CAST(adjustment_date AS DATE)) OVER (PARTITION BY product_id, warehouse
+             ORDER BY adjustment_date, adjustment_id) AS next_day
+      FROM inventory WHERE adjustment_date IS NOT NULL) s
+  ON s.product_id IS NOT DISTINCT FROM p.product_id AND s.warehouse IS NOT DISTINCT FROM p.warehouse
+ AND CAST(s.adjustment_date AS DATE) <= d.day AND (s.next_day IS NULL OR s.next_day > d.day)""")
+PAYMENT_RETRIES_SQL = f"""
+WITH p AS (SELECT payment_id, transaction_id, payment_method, lower({_strip('status')}) AS status,
+                  CAST({_ts('payment_date')} AS DATE) AS day, source_file, record_no
+           FROM ({_dedup('payment_transactions')})),
+     f AS (SELECT payment_method, day, (SELECT min(c.day) FROM p c WHERE c.status = 'completed'
+             AND c.transaction_id = p.transaction_id AND c.day >= p.day) AS recovered
+           FROM p WHERE status = 'failed')
+SELECT payment_method, count(*) AS failed_payments, count(recovered) AS recovered_payments,
+       count(recovered) / count(*) AS recovery_rate, avg(recovered - day) AS avg_days_to_recovery
+FROM f GROUP BY payment_method"""
 CAMPAIGN_ROI_SQL = _with("""
 SELECT c.campaign_id, c.channel, c.budget, c.revenue_generated,
        CASE WHEN c.budget <> 0 THEN CAST(c.revenue_generated - c.budget AS DOUBLE)
@@ -693,6 +721,8 @@ ORACLE_SQL: dict[str, str] = {
     "campaign_roi": CAMPAIGN_ROI_SQL,
     "competitor_price_gap": COMPETITOR_PRICE_GAP_SQL,
     "inventory_consistency_check": INVENTORY_PROBLEMS_SQL,
+    "daily_inventory_snapshot": DAILY_STOCK_SQL,
+    "payment_retry_outcomes": PAYMENT_RETRIES_SQL,
     "customer_360": CUSTOMER_360_SQL,
     "orphan_orders": ORPHAN_ORDERS_SQL,
     "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
 from shoplake.operators import analytics as A
+from shoplake.operators import dimensions as D
 from shoplake.operators import estimates as E
 from shoplake.operators import identity as I
 from shoplake.operators import models as M
@@ -353,6 +354,21 @@ def inventory_consistency_check(spark: SparkSession, landing_dir: str) -> DataFr
     return A.inventory_consistency_check(_load(spark, landing_dir).inventory_unkeyed.table)
 
 
+def daily_inventory_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closing stock per product, warehouse and day, for stock-out reports."""
+    return A.daily_inventory_snapshot(_load(spark, landing_dir).inventory_unkeyed.table,
+                                      *D.DEFAULT_CALENDAR)
+
+
+def payment_retry_outcomes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per payment method, how often a failed payment was followed by a completed one."""
+    payments = distinct_records(SRC.read_landing(spark, landing_dir, "payment_transactions"))
+    dated = C.with_timestamps(payments, {"paid_at": "payment_date"})
+    return A.payment_retry_outcomes(dated.select(
+        "transaction_id", "payment_method", F.lower(C.strip_ws("status")).alias("status"),
+        F.to_date("paid_at").alias("day")))
+
+
 def customer_360(spark: SparkSession, landing_dir: str) -> DataFrame:
     w = _load(spark, landing_dir)
     return A.customer_360(w.customers.table, w.orders.table, w.reviews_unkeyed.table,
