@@ -50,8 +50,8 @@ class MergeCounter:
         self.symbols = byte_symbols()
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.chunks = ChunkCache(self._count_chunk)
-        self.pieces = ChunkCache(self.count_piece)
+        self.chunks = ChunkCache(self._count_chunk, max_chunks=500_000)
+        self.pieces = ChunkCache(self.count_piece, max_chunks=500_000)
 
     def count(self, text: str) -> int:
         return sum(map(self.chunks.__getitem__, SPACED_WORD.findall(text)))
