@@ -5,61 +5,43 @@ number with at least seven digits. Clusters are the connected components of
 these links. Instead of pairing customers (a mailbox shared by a third of all
 customers would give billions of pairs), each customer is linked to its
 tokens (``e:<mail>``, ``p:<digits>``), a bipartite graph with at most two
-edges per customer. Components are found by minimum-label propagation:
-tokens take the least label of their customers, customers the least label of
-their tokens, until no label changes. Each round is two grouped minimums and
-two joins; the join on tokens is salted for hot tokens, and every round's
-labels are written to the shared checkpoint folder and read back, which cuts
-the lineage.
+edges per customer. The customers and their tokens are written once, and the
+components are found in a number of rounds that grows with the logarithm of the
+longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
+from shoplake.operators.components import component_roots
 from shoplake.operators.joins import lookup_join
 from shoplake.session import materialize
 
 MIN_PHONE_DIGITS = 7
 
 
-def identity_links(customers: DataFrame) -> DataFrame:
-    """(customer_id, token) pairs: the customer's mail and phone tokens."""
+def identity_tokens() -> Column:
+    """A customer's mail and phone tokens."""
     digits = C.phone_digits("phone")
-    tokens = F.array_compact(F.array(
+    return F.array_compact(F.array(
         F.when(F.col("email").isNotNull() & (F.col("email") != ""),
                F.concat(F.lit("e:"), F.col("email"))),
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("p:"), digits))))
-    return (customers.select("customer_id", F.explode(tokens).alias("token"))
-            .distinct())
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, **join_opts) -> DataFrame:
-    """Least node id of each node's component in the node-token graph (node_id, label)."""
-    labels = materialize(nodes.select(F.col("customer_id"),
-                                      F.col("customer_id").alias("label")), "labels")
-    while True:
-        token_labels = (links.join(labels, "customer_id")
-                        .groupBy("token").agg(F.min("label").alias("token_label")))
-        reached = lookup_join(links, token_labels, "token", "inner", **join_opts)
-        proposed = reached.groupBy("customer_id").agg(F.min("token_label").alias("proposed"))
-        updated = (labels.join(proposed, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label"))
-                           .alias("_moved")))
-        updated = materialize(updated, "labels")
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
 
 
 def identity_clusters(customers: DataFrame, **join_opts) -> DataFrame:
     """customer_id, cluster_id (least id of its component) and cluster_size."""
-    labels = connected_components(customers, identity_links(customers), **join_opts)
+    people = materialize(customers.select("customer_id", identity_tokens().alias("tokens")), "people")
+    # Customers sort before tokens, so the least node of a component is its least customer.
+    node = F.concat(F.lit("c:"), F.col("customer_id")).alias("node")
+    links = people.select(node, F.explode("tokens").alias("token")).select(
+        "node", F.concat(F.lit("t:"), F.col("token")).alias("token"))
+    roots = component_roots(links, "node", "token")
+    labels = materialize(people.select("customer_id", node).join(roots, "node", "left").select(
+        "customer_id", F.coalesce(F.substring("root", 3, 1_000_000), "customer_id").alias("label")), "labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return lookup_join(labels, sizes, "label", "inner", **join_opts).select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size")

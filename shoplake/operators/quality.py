@@ -28,9 +28,12 @@ def not_in(outer: DataFrame, col: str, inner: DataFrame, inner_col: str) -> Data
                                  F.count_if(F.col("_k").isNull())).first()
     if nulls:
         return outer.where(F.lit(False))
-    absent = outer.join(inner_keys.where(F.col("_k").isNotNull()).distinct(),
-                        outer[col] == F.col("_k"), "left_anti")
-    return absent if size == 0 else absent.where(F.col(col).isNotNull())
+    if size == 0:
+        return outer
+    # Keys are compared once each; rows are only looked at for keys that are absent.
+    absent = (outer.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+              .join(inner_keys.distinct(), "_k", "left_anti"))
+    return outer.join(absent, outer[col] == F.col("_k"), "left_semi")
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -55,12 +58,12 @@ def null_critical_fields(orders: DataFrame) -> DataFrame:
 
 
 def orphan_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    return not_in(reviews.select("product_id"), "product_id", products, "product_id").distinct()
+    return not_in(reviews.select("product_id").distinct(), "product_id", products, "product_id")
 
 
 def orphan_review_product_keys(reviews: DataFrame, dim_products: DataFrame) -> DataFrame:
-    keys = reviews.select("product_pk").where(F.col("product_pk").isNotNull())
-    return keys.join(dim_products.select("product_pk"), "product_pk", "left_anti").distinct()
+    keys = reviews.select("product_pk").where(F.col("product_pk").isNotNull()).distinct()
+    return keys.join(dim_products.select("product_pk"), "product_pk", "left_anti")
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -70,10 +73,11 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
                  "inventory_adjustments", "campaigns"):
         spec = WAREHOUSE[name]
         for col, parent, parent_col in spec.references:
-            child = tables[name].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
+            child = (tables[name].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
+                     .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
             keys = tables[parent].select(F.col(parent_col).alias("_k")).distinct()
             missing = child.join(keys, "_k", "left_anti")
-            parts.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(
+            parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations")).select(
                 F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "violations"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -20,6 +20,8 @@ from shoplake.operators import identity as I
 from shoplake.operators import models as M
 from shoplake.operators import quality as Q
 from shoplake.operators.joins import lookup_join
+from shoplake.operators.keys import extend_key_map
+from shoplake.operators.loads import email_owners
 from shoplake.operators.records import distinct_records
 from shoplake.plans.load_plan import WarehouseLoad
 from shoplake.sources import landing as SRC
@@ -110,6 +112,16 @@ def match_payments_to_customers(spark: SparkSession, landing_dir: str) -> DataFr
         "source_file", "record_no", "payment_id", "transaction_id", "payer_email", "customer_id")
 
 
+def payer_mail_owners(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per payment record: its payer mail, how many customers hold it, and the one who owns it."""
+    chosen = _load(spark, landing_dir).customers.chosen
+    holders = chosen.groupBy(F.col("email").alias("payer_email")).agg(F.count(F.lit(1)).alias("holders"))
+    owners = email_owners(chosen).select("payer_email", "customer_id").join(holders, "payer_email")
+    return lookup_join(resolve_order_email(spark, landing_dir), owners, "payer_email", "left").select(
+        "source_file", "record_no", "payment_id", "payer_email",
+        F.coalesce("holders", F.lit(0)).cast("long").alias("holders"), "customer_id")
+
+
 # --------------------------------------------------------------------------- landing checks
 
 def extract_landing_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -130,9 +142,11 @@ def load_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _load(spark, landing_dir, keys=True).customers.table
 
 
-def assign_customer_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _load(spark, landing_dir, keys=True).customers.table.select("customer_id",
-                                                                         "customer_pk")
+def assign_customer_keys(spark: SparkSession, landing_dir: str,
+                         key_map: DataFrame | None = None) -> DataFrame:
+    """Surrogate keys of the loaded customers, continuing ``key_map`` (customer_id, customer_pk)."""
+    loaded = _load(spark, landing_dir).customers.chosen.select("customer_id")
+    return extend_key_map(loaded, "customer_id", "customer_pk", key_map)
 
 
 def load_orders(spark: SparkSession, landing_dir: str) -> DataFrame:

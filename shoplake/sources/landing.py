@@ -50,12 +50,16 @@ def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
     return type(actual) is type(declared)
 
 
-def schema_problems(name: str, schema: T.StructType | None) -> list[tuple[str, str]]:
-    """(column, problem) pairs for one landing table's schema; empty when it conforms."""
+def schema_problems(name: str, schema: T.StructType | None,
+                    all_columns: bool = False) -> list[tuple[str, str]]:
+    """(column, problem) pairs for one landing table's schema; empty when it conforms.
+
+    Columns that no load needs may be absent, unless ``all_columns`` asks for every declared one.
+    """
     if schema is None:
         return [("*", "missing_table")]
     have = {f.name: f.dataType for f in schema.fields}
-    optional = OPTIONAL_COLUMNS.get(name, set())
+    optional = set() if all_columns else OPTIONAL_COLUMNS.get(name, set())
     problems = []
     for f in LANDING[name].fields:
         if f.name not in have:
@@ -63,9 +67,9 @@ def schema_problems(name: str, schema: T.StructType | None) -> list[tuple[str, s
                 problems.append((f.name, "missing_column"))
         elif not _compatible(have[f.name], f.dataType):
             problems.append((f.name, "wrong_type"))
-    for group in [ONE_OF_COLUMNS.get(name, ())]:
-        if group and not any(c in have for c in group):
-            problems.extend((c, "missing_column") for c in group)
+    group = ONE_OF_COLUMNS.get(name, ())
+    if group and not all_columns and not any(c in have for c in group):
+        problems.extend((c, "missing_column") for c in group)
     return problems
 
 
@@ -91,13 +95,13 @@ def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
 
 
 def read_all(spark: SparkSession, landing_dir: str,
-             names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+             names: tuple[str, ...] | None = None, all_columns: bool = False) -> dict[str, DataFrame]:
     """All (or the named) landing tables; every problem of every table is reported together."""
     names = names or tuple(LANDING)
     frames, problems = {}, []
     for name in names:
         df = _raw(spark, landing_dir, name)
-        found = schema_problems(name, None if df is None else df.schema)
+        found = schema_problems(name, None if df is None else df.schema, all_columns)
         if found:
             problems.extend(f"{name}.{c} ({p})" for c, p in found)
         else:
@@ -160,10 +164,11 @@ def require_not_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
 def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landing table: rows, distinct records, files and the landing time span.
 
-    Applies each declared schema; a missing table or column stops the run, and
-    so does an empty table (checked from the computed profile).
+    Applies each declared schema; a missing table, a missing column (optional ones included) and
+    an empty table stop the run before anything is returned.
     """
-    frames = read_all(spark, landing_dir)
+    frames = read_all(spark, landing_dir, all_columns=True)
+    require_not_empty(spark, landing_dir)
     parts = []
     for name, df in frames.items():
         parts.append(df.agg(
@@ -173,8 +178,12 @@ def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         ).select(F.lit(name).alias("source"), "*"))
-    profile = reduce(DataFrame.unionByName, parts)
-    empty = F.raise_error(F.concat(F.lit("empty landing table: "), F.col("source")))
-    return profile.withColumn(
-        "rows", F.when(F.col("rows") > 0, F.col("rows")).otherwise(empty.cast("long")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_landing(frames: dict[str, DataFrame], landing_dir: str) -> str:
+    """Write tables, by name, as a new landing folder that a load can read; returns the folder."""
+    for name, df in frames.items():
+        conform(name, df).write.parquet(table_path(landing_dir, name))
+    return landing_dir
 

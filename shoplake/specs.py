@@ -75,8 +75,10 @@ LANDING: dict[str, T.StructType] = {
 # Columns a landing table may lack: the payer mail may come in either field
 # (but not neither), and exports without bounces carry no bounce_reason.
 OPTIONAL_COLUMNS: dict[str, set[str]] = {
-    "payment_transactions": {"paypal_email", "email"},
-    "email_sends": {"bounce_reason"},
+    "customers_master": {"gender"},
+    "payment_transactions": {"paypal_email", "email", "payment_method", "gateway", "card_last4",
+                             "card_brand", "bank_name", "fees", "refund_date"},
+    "email_sends": {"bounce_reason", "email"},
 }
 ONE_OF_COLUMNS: dict[str, tuple[str, ...]] = {
     "payment_transactions": ("paypal_email", "email"),
