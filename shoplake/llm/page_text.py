@@ -34,6 +34,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("script style noscript template svg math iframe object textarea select head".split())
+#: Tags that can stand in a head; any other one ends it, as </head> may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Words of tag names, classes, ids and roles that hold an article, and those that never do.
 ARTICLE = ["article", "main", "content", "post", "entry", "story", "body-text", "articlebody"]
 OTHER = ["nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "ads", "advert",
@@ -51,7 +53,9 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset]] = []
+        #: Open tags, each with the path and the number of unseen tags around it.
+        self.open: list[tuple[str, frozenset, int]] = []
+        self.unseen = 0
         self.path = self.block_path = frozenset()
         self.parts: list[str] = []
 
@@ -62,6 +66,8 @@ class _BlockParser(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
+        if self.unseen and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
@@ -69,7 +75,8 @@ class _BlockParser(HTMLParser):
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
             words = {tag, *re.findall(r"[a-z]+", named.lower())}
-            self.open.append((tag, self.path))
+            self.open.append((tag, self.path, self.unseen))
+            self.unseen += tag in UNSEEN
             if not words <= self.path:
                 self.path |= words
 
@@ -83,13 +90,15 @@ class _BlockParser(HTMLParser):
             self._end_block()
         for at in range(len(self.open) - 1, max(len(self.open) - 200, 0) - 1, -1):
             if self.open[at][0] == tag:
-                self.path = self.open[at][1]
+                _, self.path, self.unseen = self.open[at]
                 del self.open[at:]
                 break
 
     def handle_data(self, data):
-        if not self.path.isdisjoint(UNSEEN):
-            return
+        if self.unseen:
+            if self.open[-1][0] != "head" or not data.strip():
+                return
+            self.handle_endtag("head")
         if not self.parts or not "".join(self.parts[-1:]).strip():
             self.block_path = self.path
         self.parts.append(data)
