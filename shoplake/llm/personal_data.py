@@ -3,7 +3,8 @@
 One Aho-Corasick pass over a text finds anchors: at-signs, plus signs and dots
 before digits, digits, ``://`` and cues such as IBAN. A small parser for each
 kind expands an anchor to the whole value and checks it. Matches of one kind
-do not overlap, and a value that fails its check is passed over whole.
+do not overlap, and a value that fails its check is passed over whole; of an IBAN
+only its first four characters are, since nothing tells where a wrong one ends.
 
 ``email``; ``ip`` (four numbers up to 255); ``card`` (13 to 19 digits that pass
 the Luhn check); ``phone`` (plus sign, 9 to 15 digits); ``login`` (an address
@@ -38,7 +39,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 USER_AND_HOST = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 ACCOUNT = re.compile(r"(?:[\x20]?(?:no|nr|number)\b\.?)?[\x20]?[:#=]?[\x20]?"
-                     r"([A-Z]{2}[0-9]{2}(?:[\x20]?[A-Z0-9]{2,4}){3,8}|[0-9][0-9-]{6,}[0-9])", re.I | re.A)
+                     r"([A-Z]{2}[0-9]{2}(?:[\x20]?[A-Z0-9]){6,30}|[0-9][0-9-]{6,}[0-9])", re.I | re.A)
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI",
+    "20": "AT BA EE KZ LT LU MN XK", "21": "CH HR LI LV",
+    "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR",
+    "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU",
+}.items() for country in countries.split()}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -51,6 +61,20 @@ def passes_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN at the start of ``text`` ends, or 0 if there is none.
+
+    Words may follow after a space. Where the country's length is not known, an IBAN ends with
+    a word, the last one that makes the check digits right.
+    """
+    ends = [i for i, c in enumerate(text, 1) if c != " "]
+    value = text.replace(" ", "").upper()
+    length = IBAN_LENGTHS.get(value[:2])
+    lengths = [length] if length else [
+        n for n in range(len(ends), 9, -1) if text[ends[n - 1]:ends[n - 1] + 1] in ("", " ")]
+    return next((ends[n - 1] for n in lengths if n <= len(value) and passes_iban(value[:n])), 0)
+
+
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -80,7 +104,7 @@ def find_personal_data(text: str) -> list[Span]:
         at = last + 1 - length
         if at < done[kind]:
             continue
-        start, match, valid = at, None, True
+        start, match, valid, end = at, None, True, 0
         if kind == "card":
             if match := CARD.match(text, at):
                 digits = match[0].replace(" ", "").replace("-", "")
@@ -99,12 +123,14 @@ def find_personal_data(text: str) -> list[Span]:
             start = _run_start(text, at, LETTERS, done[kind])
             match = USER_AND_HOST.match(text, last + 1) if start < at else None
         elif match := ACCOUNT.match(text, last + 1):
-            start, value = match.start(1), match[1].replace(" ", "").upper()
-            valid = value[0] in DIGITS or passes_iban(value)
+            start = match.start(1)
+            if match[1][0] not in DIGITS:
+                valid = iban_end(match[1])
+                end = start + (valid or 4)
         if match:
-            done[kind] = match.end()
+            done[kind] = end = end or match.end()
             if valid:
-                spans.append((kind, start, match.end()))
+                spans.append((kind, start, end))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
