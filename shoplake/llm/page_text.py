@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -36,6 +37,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 UNSEEN = frozenset("script style noscript template svg math iframe object textarea select head".split())
 #: Tags that can stand in a head; any other one ends it, as </head> may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: End tags that HTML lets authors leave out: per tag, what a start tag ends of its kind, and the
+#: tags around it that neither its start nor its end tag reaches beyond.
+_CELLS, _ROWS = ("td", "th"), ("tr", "td", "th")
+_SCOPE = ("table", "td", "th", "caption", "button", "object", "template")
+_PARTS = ("thead", "tbody", "tfoot", "caption", "colgroup", *_ROWS)
+IMPLIED = {
+    "p": (("p",), _SCOPE), "li": (("li",), ("ul", "ol", "menu", *_SCOPE)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", *_SCOPE))),
+    **dict.fromkeys(_CELLS, (_CELLS, ("table", "template"))), "tr": (_ROWS, ("table", "template")),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_PARTS, ("table", "template")))}
+#: Start tags that end an open paragraph.
+ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
+                   "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search "
+                   "section summary table ul".split())
 #: Words of tag names, classes, ids and roles that hold an article, and those that never do.
 ARTICLE = ["article", "main", "content", "post", "entry", "story", "body-text", "articlebody"]
 OTHER = ["nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "ads", "advert",
@@ -56,6 +71,7 @@ class _BlockParser(HTMLParser):
         #: Open tags, each with the path and the number of unseen tags around it.
         self.open: list[tuple[str, frozenset, int]] = []
         self.unseen = 0
+        self.places: dict[str, list[int]] = defaultdict(list)  # in ``open``, by tag
         self.path = self.block_path = frozenset()
         self.parts: list[str] = []
 
@@ -65,6 +81,18 @@ class _BlockParser(HTMLParser):
             self.blocks.append((self.block_path, text))
         self.parts = []
 
+    def _close(self, tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
+        """Close the last open element of each of ``tags``, if opened after all ``limits``."""
+        places = self.places
+        if found := [places[tag][-1] for tag in tags if places.get(tag)]:
+            inner = max((places[tag][-1] for tag in limits if places.get(tag)), default=-1)
+            if found := [at for at in found if at > inner]:
+                at = min(found)
+                _, self.path, self.unseen = self.open[at]
+                for tag, *_ in self.open[at:]:
+                    places[tag].pop()
+                del self.open[at:]
+
     def handle_starttag(self, tag, attrs):
         if self.unseen and self.open[-1][0] == "head" and tag not in IN_HEAD:
             self.handle_endtag("head")
@@ -72,9 +100,14 @@ class _BlockParser(HTMLParser):
             self.parts.append(" ")
         elif tag not in INLINE:
             self._end_block()
+            if tag in IMPLIED:
+                self._close(*IMPLIED[tag])
+            if tag in ENDS_P:
+                self._close(*IMPLIED["p"])
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-            words = {tag, *re.findall(r"[a-z]+", named.lower())}
+            words = {tag, *re.findall(r"[a-z]+", named.lower())} if named else {tag}
+            self.places[tag].append(len(self.open))
             self.open.append((tag, self.path, self.unseen))
             self.unseen += tag in UNSEEN
             if not words <= self.path:
@@ -88,11 +121,7 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_block()
-        for at in range(len(self.open) - 1, max(len(self.open) - 200, 0) - 1, -1):
-            if self.open[at][0] == tag:
-                _, self.path, self.unseen = self.open[at]
-                del self.open[at:]
-                break
+        self._close((tag,), IMPLIED[tag][1] if tag in IMPLIED else ())
 
     def handle_data(self, data):
         if self.unseen:
@@ -117,11 +146,16 @@ def _slot(word: str, size: int) -> int:
     return zlib.crc32(word.encode()) % size
 
 
+@lru_cache(maxsize=20_000)
+def _path_slots(path: frozenset) -> list[int]:
+    return [_slot(word, PATH_SIZE) for word in path]
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed path words, hashed text words, and two measures of length."""
     rows = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 2))
     for row, (path, text) in zip(rows, blocks, strict=True):
-        row[[_slot(word, PATH_SIZE) for word in path]] = 1
+        row[_path_slots(path)] = 1
         words = text.split()
         row[PATH_SIZE:-2] = np.bincount(
             [_slot(word, WORD_SIZE) for word in words], minlength=WORD_SIZE) / len(words)
