@@ -9,7 +9,8 @@ the document, so only exact phrases count.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z lower-cased. Everything runs as Spark SQL operations. Documents are
-identified by id and a hash of their text, so repeated ids cannot mix results.
+identified by id and a hash of their text, and so are benchmark items: repeated or
+missing ids cannot mix results.
 
 Defined results: a null or empty text has no words and no hits; a repeated row
 gets the same result each time; items without words match nothing; an empty
@@ -42,9 +43,10 @@ def words_of(text: Column) -> Column:
 
 
 def benchmark_terms(benchmark: DataFrame) -> DataFrame:
-    """item_id and words of every benchmark item that has words."""
+    """item_id, words and ``item``, a key of both, of every benchmark item that has words."""
     return (benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
-            .where(F.element_at("item_words", 1) != "")).distinct()
+            .where(F.element_at("item_words", 1) != "").distinct()
+            .withColumn("item", F.xxhash64("item_words", F.col("item_id").isNull(), "item_id")))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -66,12 +68,12 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _rarest_terms(items: DataFrame, terms: DataFrame, postings_per_term: DataFrame,
                   window_words: int) -> DataFrame:
-    """Lookups (term, item_id, first, second, place, role): two rarest places of each window."""
-    placed = (items.select("item_id", F.posexplode("item_words").alias("place", "term_word"))
+    """Lookups (term, item, first, second, place, role): two rarest places of each window."""
+    placed = (items.select("item", F.posexplode("item_words").alias("place", "term_word"))
               .join(terms, "term_word").join(postings_per_term, "term", "left"))
-    weighed = placed.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct(
+    weighed = placed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct(
         "place", F.coalesce("postings", F.lit(0)).alias("postings"), "term"))).alias("places"))
-    windows = weighed.select("item_id", F.explode(F.transform(
+    windows = weighed.select("item", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("places") - (window_words - 1), F.lit(1))),
         lambda start: F.slice(F.sort_array(F.transform(
             F.slice("places", start, window_words),
@@ -79,10 +81,10 @@ def _rarest_terms(items: DataFrame, terms: DataFrame, postings_per_term: DataFra
                                p["term"].alias("term")))), 1, 2))).alias("rarest"))
     # A window with a term that no document uses cannot occur.
     possible = windows.where(F.col("rarest")[0]["postings"] > 0).select(
-        "item_id", F.col("rarest")[0]["place"].alias("first"),
+        "item", F.col("rarest")[0]["place"].alias("first"),
         F.element_at("rarest", -1)["place"].alias("second"), "rarest").distinct()
-    return possible.select("item_id", "first", "second", F.posexplode("rarest").alias("role", "r")).select(
-        F.col("r.term").alias("term"), "item_id", "first", "second",
+    return possible.select("item", "first", "second", F.posexplode("rarest").alias("role", "r")).select(
+        F.col("r.term").alias("term"), "item", "first", "second",
         F.col("r.place").alias("place"), (F.col("role") + 1).alias("role"))
 
 
@@ -90,16 +92,16 @@ def candidate_alignments(index: DataFrame, lookups: DataFrame) -> DataFrame:
     """Documents and shifts (document position minus item position) where both lists agree."""
     both = F.when(F.col("first") == F.col("second"), 1).otherwise(3)
     return (index.where(F.col("term").isNotNull()).join(lookups, "term")
-            .groupBy(*DOC_KEY, "item_id", "first", "second",
+            .groupBy(*DOC_KEY, "item", "first", "second",
                      (F.col("pos") - F.col("place")).alias("shift"))
             .agg(F.bit_or("role").alias("roles")).where(F.col("roles") == both)
-            .select(*DOC_KEY, "item_id", "shift").distinct())
+            .select(*DOC_KEY, "item", "shift").distinct())
 
 
 def phrase_matches(docs: DataFrame, alignments: DataFrame, items: DataFrame,
                    window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per document key, ``matches``: (start, words, item_id) of each window found word by word."""
-    wanted = (alignments.join(items, "item_id").groupBy(*DOC_KEY)
+    wanted = (alignments.join(items, "item").groupBy(*DOC_KEY)
               .agg(F.collect_list(F.struct("item_id", "shift", "item_words")).alias("wanted")))
     texts = (docs.select(*document_key(), "text").join(wanted, DOC_KEY)
              .dropDuplicates(DOC_KEY))
@@ -145,11 +147,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: words, words inside benchmark windows, and which items occur."""
+    """Per document: words, words inside benchmark windows, and which items occur.
+
+    Items count by id; those without one count as a single item with an empty id.
+    """
     found = find_contamination(docs, benchmark)
     item_ids = F.array_sort(F.array_distinct(F.transform(
         F.coalesce("matches", F.array().cast(found.schema["matches"].dataType)),
-        lambda m: m["item_id"].cast("string"))))
+        lambda m: F.coalesce(m["item_id"].cast("string"), F.lit("")))))
     return found.select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce(_covered_words(F.col("matches")), F.lit(0).cast("long")).alias("n_hit"),

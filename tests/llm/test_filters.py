@@ -125,6 +125,17 @@ def test_benchmark_passages(spark, odd_docs):
     assert clean.count() == sum(not r.contaminated for r in got)
 
 
+def test_benchmark_items_with_shared_or_missing_ids(spark, odd_docs):
+    # Invented items of several benchmarks: words that no document uses share an id with a passage.
+    items = [(0, "boats came back and nobody on the pier spoke about the storm"),
+             (0, "zq1 zq2 zq3 zq4 zq5 zq6 zq7 zq8 zq9 zq10 zq11 zq12"), (None, "under a known id")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.contamination_report(odd_docs, benchmark).collect()
+    named = [("" if item_id is None else item_id, text) for item_id, text in items]
+    assert by_text(got) == by_text((r.doc_id, *contamination(r.text, named)) for r in odd_docs.collect())
+    assert decontamination.clean_documents(odd_docs, benchmark).where("text LIKE '%known id'").count() == 0
+
+
 def test_site_quality_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
