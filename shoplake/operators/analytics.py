@@ -250,22 +250,25 @@ def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
     """How often failed payments were followed by a completed one of the same transaction.
 
     ``payments`` has transaction_id, payment_method, status (lower-case) and day. A payment without
-    a day or transaction neither recovers nor is recovered.
+    a day or transaction neither recovers nor is recovered. Equal payments are counted first, so
+    a transaction with very many of them stays small in the window.
     """
     number = F.datediff("day", F.lit(dt.date(1970, 1, 1)))
     later = (Window.partitionBy("transaction_id").orderBy(number)
              .rangeBetween(Window.currentRow, Window.unboundedFollowing))
     placed = F.col("transaction_id").isNotNull() & F.col("day").isNotNull()
     recovered = F.min(F.when(F.col("status") == "completed", F.col("day"))).over(later)
-    relevant = payments.where(F.col("status").isin("failed", "completed"))
+    relevant = (payments.where(F.col("status").isin("failed", "completed"))
+                .groupBy("transaction_id", "payment_method", "status", "day").agg(F.count(F.lit(1)).alias("n")))
     outcomes = relevant.where(placed).withColumn("recovered", recovered).unionByName(
         relevant.where(~placed).withColumn("recovered", F.lit(None).cast("date")))
     return (outcomes.where(F.col("status") == "failed").groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("failed_payments"), F.count("recovered").alias("recovered_payments"),
-        F.avg(F.datediff("recovered", "day")).alias("avg_days_to_recovery"))
+        F.sum("n").alias("failed_payments"),
+        F.sum(F.when(F.col("recovered").isNotNull(), F.col("n")).otherwise(0)).alias("recovered_payments"),
+        F.sum(F.col("n") * F.datediff("recovered", "day")).alias("days"))
         .select("payment_method", "failed_payments", "recovered_payments",
                 (F.col("recovered_payments") / F.col("failed_payments")).alias("recovery_rate"),
-                "avg_days_to_recovery"))
+                F.try_divide("days", "recovered_payments").alias("avg_days_to_recovery")))
 
 
 def customer_360(customers: DataFrame, orders: DataFrame, reviews: DataFrame,

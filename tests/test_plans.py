@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoplake.operators.analytics import payment_retry_outcomes
 from shoplake.plans import queries as Q
 
 JOBS = ["sales_per_customer", "orders_per_country", "vw_sales_by_date", "quarantine_payments",
@@ -31,3 +32,12 @@ def test_payment_scan_reads_only_needed_columns(spark, data_dir):
 def test_calendar_join_is_broadcast(spark, data_dir):
     plan = executed(Q.vw_sales_by_date(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_retry_window_reads_counted_payments(spark):
+    rows = [("t", "card", "failed", 1)] * 50 + [("t", "card", "completed", 4), ("u", "card", "failed", 2)]
+    payments = spark.createDataFrame(rows, "transaction_id string, payment_method string, status string, n int")
+    found = payment_retry_outcomes(payments.selectExpr(
+        "transaction_id", "payment_method", "status", "date_add(date'2024-01-01', n) AS day"))
+    assert "HashAggregate" in executed(found).split("Window [", 1)[1]
+    assert [tuple(row) for row in found.collect()] == [("card", 51, 50, 50 / 51, 3.0)]
