@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    decontamination, page_text, personal_data, piece_lattice, quality_rules, secret_scan,
+    decontamination, fill_in_middle, page_text, personal_data, piece_lattice, quality_rules, secret_scan,
     simhash, site_quality, token_counts, token_files)
 from shoplake.session import new_run_folder
 
@@ -79,3 +79,9 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return page_text.extract_texts(_table(spark, tables_dir, "pages"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the original restored from it."""
+    return fill_in_middle.output_digests(
+        fill_in_middle.output_pieces(_table(spark, tables_dir, "documents")))
