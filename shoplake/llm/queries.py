@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import (
     decontamination, fill_in_middle, page_text, personal_data, piece_lattice, quality_rules, secret_scan,
-    simhash, site_quality, token_counts, token_files)
+    simhash, site_quality, token_counts, token_files, web_archive)
 from shoplake.session import new_run_folder
 
 
@@ -85,3 +85,13 @@ def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's fill-in-the-middle text and of the original restored from it."""
     return fill_in_middle.output_digests(
         fill_in_middle.output_pieces(_table(spark, tables_dir, "documents")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, digest and kind of every web page's record, read back from WARC archives."""
+    pages, path = _table(spark, tables_dir, "pages"), new_run_folder(spark, "archives")
+    web_archive.write_archives(pages, path)
+    page_type = pages.schema["page_id"].dataType
+    return web_archive.read_pages(spark, path).select(
+        F.col("page_id").cast(page_type), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(page_type), "intact")
