@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from shoplake.specs import LANDING, ONE_OF_COLUMNS, OPTIONAL_COLUMNS
+from shoplake.specs import LANDING, LOOKUPS, ONE_OF_COLUMNS, OPTIONAL_COLUMNS
+
+DECLARED = LANDING | LOOKUPS
 
 
 class LandingError(RuntimeError):
@@ -61,7 +63,7 @@ def schema_problems(name: str, schema: T.StructType | None,
     have = {f.name: f.dataType for f in schema.fields}
     optional = set() if all_columns else OPTIONAL_COLUMNS.get(name, set())
     problems = []
-    for f in LANDING[name].fields:
+    for f in DECLARED[name].fields:
         if f.name not in have:
             if f.name not in optional:
                 problems.append((f.name, "missing_column"))
@@ -77,7 +79,7 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     """Select the declared columns in declared order, adding absent optional ones as null."""
     have = set(df.columns)
     cols = []
-    for f in LANDING[name].fields:
+    for f in DECLARED[name].fields:
         if f.name in have:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:

@@ -72,6 +72,16 @@ LANDING: dict[str, T.StructType] = {
         *LANDING_COLUMNS),
 }
 
+# Tables that loads don't need: shared facts that reports look up.
+LOOKUPS: dict[str, T.StructType] = {
+    "product_catalog": _schema(
+        ("product_id", S), ("product_name", S), ("category", S), ("subcategory", S), ("brand", S),
+        *LANDING_COLUMNS),
+    "exchange_rates": _schema(
+        ("rate_date", S), ("from_currency", S), ("to_currency", S), ("exchange_rate", S), ("source", S),
+        *LANDING_COLUMNS),
+}
+
 # Columns a landing table may lack: the payer mail may come in either field
 # (but not neither), and exports without bounces carry no bounce_reason.
 OPTIONAL_COLUMNS: dict[str, set[str]] = {

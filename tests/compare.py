@@ -11,7 +11,7 @@ import duckdb
 
 LANDING_TABLES = ("customers_master", "payment_transactions", "customer_reviews",
                   "competitor_pricing", "support_tickets", "email_sends",
-                  "inventory_adjustments", "marketing_campaigns")
+                  "inventory_adjustments", "marketing_campaigns", "product_catalog", "exchange_rates")
 
 
 def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
