@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.records import LANDING_ORDER
 from shoplake.session import materialize
 
 MONEY_SUM = "decimal(22,2)"
@@ -297,3 +298,44 @@ def customer_360(customers: DataFrame, orders: DataFrame, reviews: DataFrame,
         F.coalesce(F.col("total_sales"), F.lit(0).cast(MONEY_SUM)).alias("total_sales"),
         "last_order_date", zero("reviews"), "avg_rating", zero("tickets"), zero("open_tickets"),
         zero("sends"), zero("opens"), zero("clicks"), zero("conversions"))
+
+
+def ticket_current_state(records: DataFrame) -> DataFrame:
+    """The latest state of every ticket, from distinct landed ticket records.
+
+    A record without an update time is older than all others. States are reduced where they are
+    read, so a ticket with very many of them costs no task more.
+    """
+    shown = ["customer_id", "priority", "status", "assigned_to", "updated_at", "resolved_at", "resolution"]
+    latest = F.max(F.struct("updated_at", *(F.col(c).alias(f"_{c}") for c in LANDING_ORDER),
+                            F.struct(*shown).alias("of")))
+    return records.groupBy("ticket_id").agg(
+        latest.alias("latest"), F.count(F.lit(1)).alias("states"), F.min("created_at").alias("created_at"),
+        F.min("resolved_at").alias("first_resolved_at")).select(
+            "ticket_id", *(F.col(f"latest.of.{c}") for c in shown), "states", "created_at", "first_resolved_at")
+
+
+def category_scorecard(products: DataFrame, catalog: DataFrame, reviews: DataFrame, gaps: DataFrame,
+                       inventory: DataFrame) -> DataFrame:
+    """Reviews, price gap and stock movement per category of the product catalogue.
+
+    ``catalog`` has product_id and category, one row per product. Facts are summed per product first.
+    """
+    rating = F.col("rating").cast("double")
+    parts = [
+        catalog,
+        reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum(rating).alias("rated"),
+                                          F.count("rating").alias("ratings")),
+        gaps.groupBy("product_id").agg(F.sum("gap_pct").alias("gap"), F.count("gap_pct").alias("gaps")),
+        inventory.groupBy("product_id").agg(F.sum("quantity_change").alias("moved"))]
+    for part in parts:
+        products = products.join(part, "product_id", "left")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return products.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"), total("reviews").alias("reviews"),
+        F.try_divide(F.sum("rated"), F.sum("ratings")).alias("avg_rating"),
+        F.try_divide(F.sum("gap"), F.sum("gaps")).alias("avg_price_gap"),
+        total("moved").alias("net_stock_change"))

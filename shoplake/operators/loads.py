@@ -311,17 +311,22 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
         "source_file", "record_no", "landed_at")
 
 
-def load_support_tickets(raw: DataFrame, customer_keys: DataFrame,
-                         existing: DataFrame | None = None, keys: bool = True,
-                         **join_opts) -> EntityLoad:
-    """Tickets of known customers as first seen; later states of a ticket change nothing."""
-    cleaned = _with_customer(clean_tickets(raw), customer_keys, **join_opts).withColumn(
+def judged_tickets(raw: DataFrame, customer_keys: DataFrame, **join_opts) -> DataFrame:
+    """Ticket records with their customer's key and, where they can't be loaded, the reason."""
+    return _with_customer(clean_tickets(raw), customer_keys, **join_opts).withColumn(
         "_reason", first_reason([
             (F.col("ticket_id").isNull(), "null_key"),
             (F.col("_known").isNull(), "unknown_customer"),
             (C.too_long("priority", 20) | C.too_long("status", 20) | C.too_long("category", 50),
              "too_long")])).drop("_known")
 
+
+def load_support_tickets(raw: DataFrame, customer_keys: DataFrame,
+                         existing: DataFrame | None = None, keys: bool = True,
+                         **join_opts) -> EntityLoad:
+    """Tickets of known customers as first seen; later states of a ticket change nothing."""
+    cleaned = judged_tickets(raw, customer_keys, **join_opts)
+
     def finish(df: DataFrame) -> DataFrame:
         return df.withColumn("date_pk", C.date_key("created_at"))
     return _insert_if_absent("support_tickets", cleaned, "ticket_id", existing, finish, keys)

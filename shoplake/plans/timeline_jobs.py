@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
+from shoplake.operators import analytics as A
+from shoplake.operators import estimates as E
 from shoplake.operators import timelines as TL
 from shoplake.operators.dimensions import DEFAULT_CALENDAR
-from shoplake.operators.loads import CUSTOMER_ATTRS
+from shoplake.operators.loads import CUSTOMER_ATTRS, judged_tickets
+from shoplake.operators.records import distinct_records, keep_first
 from shoplake.plans.load_plan import WarehouseLoad
 from shoplake.session import materialize
 from shoplake.sources.landing import read_landing
@@ -55,3 +58,26 @@ def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFram
 def competitor_price_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
     """When each competitor changed its price of a product, and by how much."""
     return TL.price_periods(_load(spark, landing_dir).prices_unkeyed.table)
+
+
+def active_payers_by_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated distinct payers of the last 7, 30 and 90 days, from stored daily summaries."""
+    summaries = materialize(E.daily_payer_summaries(_load(spark, landing_dir).orders.table), "payer-days")
+    return E.payers_by_period(summaries, [7, 30, 90], *DEFAULT_CALENDAR)
+
+
+def ticket_current_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The latest state of every support ticket, which the warehouse keeps as first seen."""
+    w = _load(spark, landing_dir)
+    records = judged_tickets(w.landing("support_tickets"), w.customer_keys).where("_reason is null")
+    return A.ticket_current_state(distinct_records(records))
+
+
+def category_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Reviews, price position and stock movement per product category."""
+    w = _load(spark, landing_dir)
+    category = F.nullif(F.lower(C.strip_ws("category")), F.lit(""))
+    catalog = keep_first(read_landing(spark, landing_dir, "product_catalog"), ["product_id"], last=True)
+    return A.category_scorecard(
+        w.products.select("product_id"), catalog.select("product_id", category.alias("category")),
+        w.reviews_unkeyed.table, A.competitor_price_gap(w.prices_unkeyed.table), w.inventory_unkeyed.table)

@@ -94,11 +94,41 @@ SELECT product_id, competitor_name, valid_from, last_seen, lead(valid_from) OVER
 FROM periods WINDOW w AS (PARTITION BY product_id, competitor_name ORDER BY run)
 """)
 
+TICKET_STATES_SQL = _with("""
+, records AS (SELECT * FROM tick_class WHERE reason IS NULL)
+SELECT ticket_id, customer_id, priority, status, assigned_to, updated_at, resolved_at, resolution,
+       count(*) OVER t AS states, min(created_at) OVER t AS created_at, min(resolved_at) OVER t AS first_resolved_at
+FROM records WINDOW t AS (PARTITION BY ticket_id)
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC NULLS LAST, landed_at DESC,
+                           source_file DESC, record_no DESC) = 1
+""")
+
+CATEGORY_SCORECARD_SQL = _with(f"""
+, catalog AS (
+  SELECT product_id, nullif(lower({_strip('category')}), '') AS category FROM product_catalog
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, source_file DESC, record_no DESC) = 1),
+p AS (SELECT product_id, catalog.category FROM products LEFT JOIN catalog USING (product_id)),
+gaps AS (
+  SELECT product_id, CAST(competitor_price - our_price AS DOUBLE) / nullif(CAST(our_price AS DOUBLE), 0) AS gap_pct
+  FROM price_first WHERE snapshot_date IS NOT NULL AND our_price IS NOT NULL AND competitor_price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, competitor_name ORDER BY snapshot_date DESC, snapshot_id DESC) = 1)
+SELECT category, count(*) AS products,
+       (SELECT count(*) FROM rev_first JOIN p q USING (product_id) WHERE q.category IS NOT DISTINCT FROM p.category) AS reviews,
+       (SELECT avg(CAST(rating AS DOUBLE)) FROM rev_first JOIN p q USING (product_id)
+        WHERE q.category IS NOT DISTINCT FROM p.category) AS avg_rating,
+       (SELECT avg(gap_pct) FROM gaps JOIN p q USING (product_id) WHERE q.category IS NOT DISTINCT FROM p.category) AS avg_price_gap,
+       (SELECT coalesce(sum(quantity_change), 0) FROM inv_first JOIN p q USING (product_id)
+        WHERE q.category IS NOT DISTINCT FROM p.category) AS net_stock_change
+FROM p GROUP BY category
+""")
+
 #: Each job's statement, by the job's name.
 TIMELINE_SQL = {
     "campaign_order_attribution": CREDITED_ORDERS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "monthly_sales_in_dollars": MONTHLY_DOLLAR_SALES_SQL,
     "customer_cohort_retention": COHORT_RETENTION_SQL,
+    "ticket_current_state": TICKET_STATES_SQL,
+    "category_scorecard": CATEGORY_SCORECARD_SQL,
     "competitor_price_periods": PRICE_PERIODS_SQL,
 }

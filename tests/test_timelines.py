@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from shoplake.operators import estimates as E
 from shoplake.operators import timelines as TL
 from shoplake.plans import timeline_jobs
 from shoplake.plans.timeline_sql import TIMELINE_SQL
@@ -120,3 +121,28 @@ def test_price_periods(spark):
               r.price_change and int(r.price_change))
              for r in sorted(TL.price_periods(snapshots).collect(), key=lambda r: r.valid_from)]
     assert found == [(1, 4, 5, 12, 2, None), (5, 7, 9, 10, 2, -2), (9, 9, None, 12, 1, 2)]
+
+
+def test_payers_of_any_period(spark, data_dir):
+    orders = timeline_jobs._load(spark, f"{data_dir}/sf0.01").orders.table.select("customer_id", "order_date")
+    dated = [(r.customer_id, r.order_date.date()) for r in orders.collect() if r.order_date]
+    found = timeline_jobs.active_payers_by_period(spark, f"{data_dir}/sf0.01").collect()
+    days = [at for _, at in dated]
+    assert len(found) == 3 * ((max(days) - min(days)).days + 1)
+    by_day = {}
+    for who, at in dated:
+        by_day.setdefault(at, []).append(who)
+    for end, length, count, estimate in found:
+        payers = [who for i in range(length) for who in by_day.get(end - dt.timedelta(days=i), [])]
+        exact = len(set(payers))
+        assert count == len(payers) and estimate <= count
+        assert abs(estimate - exact) <= max(1, -(-exact // 20))
+
+
+def test_period_without_orders(spark):
+    orders = spark.createDataFrame([("a", day("2022-12-30")), ("a", day("2023-01-02")), ("b", day("2023-01-12")), ("c", None)],
+                                   "customer_id string, order_date timestamp_ntz")
+    summaries = E.daily_payer_summaries(orders)
+    found = {r.period_end.day: (r.orders, r.payers_estimate) for r in
+             E.payers_by_period(summaries, [7], dt.date(2023, 1, 1), dt.date(2025, 12, 31)).collect()}
+    assert found == {d: (1, 1) if d in (1, 12) or 6 <= d <= 8 else (0, 0) if d > 8 else (2, 1) for d in range(1, 13)}
