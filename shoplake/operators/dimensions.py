@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup_join
-from shoplake.operators.keys import extend_key_map
+from shoplake.operators.keys import greatest_key, number_rows
 from shoplake.specs import WAREHOUSE
 
 # Sources of product ids, in priority order, with the date column each offers.
@@ -91,17 +91,15 @@ def build_dim_products(facts: dict[str, DataFrame], existing: DataFrame | None =
     """
     now = _run_ts(run_ts)
     seen = product_first_last_seen(facts)
+    if existing is not None:
+        known = existing.select("product_id", "product_pk", F.col("created_at").alias("_created"))
+        seen = seen.join(known, "product_id", "left")
     if keys:
-        key_map = extend_key_map(seen.select("product_id"), "product_id", "product_pk",
-                                 None if existing is None else existing.select("product_id",
-                                                                               "product_pk"))
-        seen = seen.join(key_map, "product_id", "left")
+        seen = number_rows(seen, "product_id", "product_pk", greatest_key(existing, "product_pk"))
     else:
         seen = seen.withColumn("product_pk", F.lit(None).cast("long"))
     created = F.lit(None).cast("timestamp")
     if existing is not None:
-        seen = seen.join(existing.select("product_id", F.col("created_at").alias("_created")),
-                         "product_id", "left")
         created = F.col("_created")
     return seen.select(
         "product_pk", "product_id",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cleaning as C
 from shoplake.operators.joins import lookup_join
-from shoplake.operators.keys import extend_key_map
+from shoplake.operators.keys import greatest_key, number_rows
 from shoplake.operators.records import (RECORD, customer_batch_order, distinct_records,
                                         keep_first, not_chosen)
 from shoplake.specs import WAREHOUSE
@@ -57,6 +57,14 @@ def first_reason(rules: list[tuple[Column, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def computed_when_used(cleaned: DataFrame) -> DataFrame:
+    """The default ``stage`` of a load: its cleaned rows stay a plan.
+
+    A load whose rejects and counts are wanted too passes a function that writes them once.
+    """
+    return cleaned
+
+
 def _run_ts(run_ts) -> Column:
     return F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
 
@@ -76,10 +84,7 @@ def _insert_if_absent(entity: str, cleaned: DataFrame, key: str, existing: DataF
         first = first.join(existing.select(F.col(spec.natural_key).alias(key)), key, "left_anti")
     superseded = not_chosen(distinct_records(candidates), first)
     if keys:
-        key_map = extend_key_map(first.select(key), key, spec.surrogate_key,
-                                 None if existing is None else
-                                 existing.select(F.col(spec.natural_key).alias(key), spec.surrogate_key))
-        first = first.join(key_map, key, "left")
+        first = number_rows(first, key, spec.surrogate_key, greatest_key(existing, spec.surrogate_key))
     else:
         first = first.withColumn(spec.surrogate_key, F.lit(None).cast("long"))
     new = finish(first).select(*spec.columns)
@@ -108,7 +113,7 @@ CUSTOMER_ATTRS = ["full_name", "email", "country", "language", "birth_date", "re
 
 
 def load_customers(raw: DataFrame, existing: DataFrame | None = None, run_ts=None,
-                   keys: bool = True) -> EntityLoad:
+                   keys: bool = True, stage=computed_when_used) -> EntityLoad:
     """Type-1 upsert of customer master rows into the customers table.
 
     Per customer_id the last batch (source file) holding a loadable row wins,
@@ -118,7 +123,7 @@ def load_customers(raw: DataFrame, existing: DataFrame | None = None, run_ts=Non
     created_at; updated_at moves only when an attribute changes.
     """
     spec = WAREHOUSE["customers"]
-    cleaned = clean_customers(raw).withColumn("_reason", first_reason([
+    cleaned = stage(clean_customers(raw)).withColumn("_reason", first_reason([
         (F.col("customer_id").isNull(), "null_key"),
         (F.col("email").isNull(), "null_email")]))
     candidates = cleaned.where(F.col("_reason").isNull()).drop("_reason")
@@ -126,10 +131,9 @@ def load_customers(raw: DataFrame, existing: DataFrame | None = None, run_ts=Non
     superseded = not_chosen(distinct_records(candidates), chosen)
     now = _run_ts(run_ts)
     if keys:
-        key_map = extend_key_map(chosen.select("customer_id"), "customer_id", "customer_pk",
-                                 None if existing is None else existing.select("customer_id",
-                                                                               "customer_pk"))
-        chosen = chosen.join(key_map, "customer_id", "left")
+        if existing is not None:
+            chosen = chosen.join(existing.select("customer_id", "customer_pk"), "customer_id", "left")
+        chosen = number_rows(chosen, "customer_id", "customer_pk", greatest_key(existing, "customer_pk"))
     else:
         chosen = chosen.withColumn("customer_pk", F.lit(None).cast("long"))
 
@@ -209,7 +213,7 @@ def match_payers(payments: DataFrame, owners: DataFrame, **join_opts) -> DataFra
 
 def load_orders(raw_payments: DataFrame, chosen_customers: DataFrame,
                 existing: DataFrame | None = None, run_ts=None, keys: bool = True,
-                customers_table: DataFrame | None = None,
+                customers_table: DataFrame | None = None, stage=computed_when_used,
                 **join_opts) -> tuple[EntityLoad, DataFrame]:
     """Payments to orders, plus the quarantine of every payment record not loaded.
 
@@ -223,7 +227,7 @@ def load_orders(raw_payments: DataFrame, chosen_customers: DataFrame,
     """
     spec = WAREHOUSE["orders"]
     now = _run_ts(run_ts)
-    cleaned = clean_payments(raw_payments)
+    cleaned = stage(clean_payments(raw_payments))
     owners = email_owners(chosen_customers, customers_table)
     to_match = cleaned.where(F.col("_reason").isNull())
     matched = match_payers(to_match, owners, **join_opts).withColumn(
@@ -244,11 +248,7 @@ def load_orders(raw_payments: DataFrame, chosen_customers: DataFrame,
     cand_records = distinct_records(candidates)
     superseded = not_chosen(cand_records, first)
     if keys:
-        key_map = extend_key_map(first.select("transaction_id"), "transaction_id", "order_pk",
-                                 None if existing is None else
-                                 existing.select(F.col("order_id").alias("transaction_id"),
-                                                 "order_pk"))
-        first = first.join(key_map, "transaction_id", "left")
+        first = number_rows(first, "transaction_id", "order_pk", greatest_key(existing, "order_pk"))
     else:
         first = first.withColumn("order_pk", F.lit(None).cast("long"))
     new = first.select(
@@ -288,10 +288,10 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 
 def load_reviews(raw: DataFrame, customer_keys: DataFrame, existing: DataFrame | None = None,
-                 run_ts=None, keys: bool = True, **join_opts) -> EntityLoad:
+                 run_ts=None, keys: bool = True, stage=computed_when_used, **join_opts) -> EntityLoad:
     """Reviews of known customers, first copy per review_id (product keys attached later)."""
     now = _run_ts(run_ts)
-    cleaned = _with_customer(clean_reviews(raw), customer_keys, **join_opts).withColumn(
+    cleaned = _with_customer(stage(clean_reviews(raw)), customer_keys, **join_opts).withColumn(
         "_reason", first_reason([(F.col("review_id").isNull(), "null_key"),
                                  (F.col("_known").isNull(), "unknown_customer")])).drop("_known")
 
@@ -311,9 +311,10 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
         "source_file", "record_no", "landed_at")
 
 
-def judged_tickets(raw: DataFrame, customer_keys: DataFrame, **join_opts) -> DataFrame:
+def judged_tickets(raw: DataFrame, customer_keys: DataFrame, stage=computed_when_used,
+                   **join_opts) -> DataFrame:
     """Ticket records with their customer's key and, where they can't be loaded, the reason."""
-    return _with_customer(clean_tickets(raw), customer_keys, **join_opts).withColumn(
+    return _with_customer(stage(clean_tickets(raw)), customer_keys, **join_opts).withColumn(
         "_reason", first_reason([
             (F.col("ticket_id").isNull(), "null_key"),
             (F.col("_known").isNull(), "unknown_customer"),
@@ -323,9 +324,9 @@ def judged_tickets(raw: DataFrame, customer_keys: DataFrame, **join_opts) -> Dat
 
 def load_support_tickets(raw: DataFrame, customer_keys: DataFrame,
                          existing: DataFrame | None = None, keys: bool = True,
-                         **join_opts) -> EntityLoad:
+                         stage=computed_when_used, **join_opts) -> EntityLoad:
     """Tickets of known customers as first seen; later states of a ticket change nothing."""
-    cleaned = judged_tickets(raw, customer_keys, **join_opts)
+    cleaned = judged_tickets(raw, customer_keys, stage, **join_opts)
 
     def finish(df: DataFrame) -> DataFrame:
         return df.withColumn("date_pk", C.date_key("created_at"))
@@ -344,9 +345,9 @@ def clean_sends(raw: DataFrame) -> DataFrame:
 
 def load_marketing_sends(raw: DataFrame, customer_keys: DataFrame,
                          existing: DataFrame | None = None, keys: bool = True,
-                         **join_opts) -> EntityLoad:
+                         stage=computed_when_used, **join_opts) -> EntityLoad:
     """Mail sends of known customers, first copy per send_id; campaign ids are not checked."""
-    cleaned = _with_customer(clean_sends(raw), customer_keys, **join_opts).withColumn(
+    cleaned = _with_customer(stage(clean_sends(raw)), customer_keys, **join_opts).withColumn(
         "_reason", first_reason([(F.col("send_id").isNull(), "null_key"),
                                  (F.col("_known").isNull(), "unknown_customer")])).drop("_known")
 
@@ -372,9 +373,9 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 
 
 def load_competitor_prices(raw: DataFrame, existing: DataFrame | None = None,
-                           keys: bool = True) -> EntityLoad:
+                           keys: bool = True, stage=computed_when_used) -> EntityLoad:
     """Price snapshots, first copy per snapshot_id (product keys attached later)."""
-    cleaned = clean_prices(raw).withColumn("_reason", first_reason([
+    cleaned = stage(clean_prices(raw)).withColumn("_reason", first_reason([
         (F.col("snapshot_id").isNull(), "null_key"),
         (F.col("_overflow"), "overflow")])).drop("_overflow")
 
@@ -394,9 +395,9 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
 
 
 def load_inventory(raw: DataFrame, existing: DataFrame | None = None,
-                   keys: bool = True) -> EntityLoad:
+                   keys: bool = True, stage=computed_when_used) -> EntityLoad:
     """Stock movements, first copy per adjustment_id (product keys attached later)."""
-    cleaned = clean_inventory(raw).withColumn("_reason", first_reason([
+    cleaned = stage(clean_inventory(raw)).withColumn("_reason", first_reason([
         (F.col("adjustment_id").isNull(), "null_key"),
         (F.col("_too_long"), "too_long")])).drop("_too_long")
 
@@ -428,9 +429,9 @@ def clean_campaigns(raw: DataFrame) -> DataFrame:
 
 
 def load_campaigns(raw: DataFrame, existing: DataFrame | None = None,
-                   keys: bool = True) -> EntityLoad:
+                   keys: bool = True, stage=computed_when_used) -> EntityLoad:
     """Campaign definitions, first copy per campaign_id; later corrected copies are already present."""
-    cleaned = clean_campaigns(raw).withColumn("_reason", first_reason([
+    cleaned = stage(clean_campaigns(raw)).withColumn("_reason", first_reason([
         (F.col("campaign_id").isNull(), "null_key"),
         (F.col("_too_long"), "too_long"),
         (F.col("_overflow"), "overflow")])).drop("_too_long", "_overflow")

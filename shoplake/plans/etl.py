@@ -14,7 +14,8 @@ is a function of the data and the run's recorded timestamp, so the resumed
 run writes exactly what an uninterrupted one would. Where an entity failed,
 the tables that were built without it are built again.
 
-Shared intermediate results (the chosen customer rows, the product facts
+Each landing table is cleaned and written once; its table, rejects, quarantine and counts
+come from those rows. Shared intermediate results (the chosen customer rows, the product facts
 before product keys) are written once as staging tables and read back, which
 cuts the lineage every later table would otherwise recompute.
 """
@@ -148,7 +149,7 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         _record(spark, warehouse_dir, run_id, run_ts, "started")
     previous = latest_complete_run(spark, warehouse_dir)
     existing = previous.tables() if previous is not None else None
-    w = WarehouseLoad(spark, landing_dir, keys=True, run_ts=run_ts, existing=existing)
+    w = WarehouseLoad(spark, landing_dir, keys=True, run_ts=run_ts, existing=existing, write_cleaned=True)
 
     redo = _built_without({s.removeprefix("failed:") for s in state if s.startswith("failed:")})
 
@@ -208,7 +209,7 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         ok = [e for e in ENTITY_SOURCE if e not in run.failed]
         step("rejects", lambda: reduce(DataFrame.unionByName, [
             w.entity(e, keyed=False).rejects.select(F.lit(e).alias("entity"), "*") for e in ok]))
-        step("audit", lambda: audit_from_written(run, previous, landing_dir, ok))
+        step("audit", lambda: audit_from_written(run, previous, w, ok))
         if not run.failed:
             step("data_quality", lambda: QS.quality_checks_of(run.tables()))
             register_views(run)
@@ -220,7 +221,7 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     return run
 
 
-def audit_from_written(run: EtlRun, previous: EtlRun | None, landing_dir: str,
+def audit_from_written(run: EtlRun, previous: EtlRun | None, w: WarehouseLoad,
                        entities: list[str]) -> DataFrame:
     """Per entity: records read, loaded, rejected and superseded, from the written tables.
 
@@ -228,13 +229,10 @@ def audit_from_written(run: EtlRun, previous: EtlRun | None, landing_dir: str,
     insert or update), rejected rows come from the written rejects, and the
     records read are the distinct landing records; superseded is the rest.
     """
-    spark = run.spark
     parts = []
     for entity in entities:
-        source = ENTITY_SOURCE[entity]
         before = 0 if previous is None else previous.table(entity).count()
-        read = SRC.read_landing(spark, landing_dir, source).select("source_file", "record_no")
-        parts.append(read.agg(F.count_distinct("source_file", "record_no").alias("rows_read"))
+        parts.append(w.entity(entity, keyed=False).records.agg(F.count(F.lit(1)).alias("rows_read"))
                      .select(F.lit(entity).alias("entity"), "rows_read",
                              F.lit(run.table(entity).count() - before).cast("long")
                              .alias("rows_loaded")))

@@ -11,12 +11,13 @@ orders never reads the reviews. Nothing runs until an action.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import dimensions as D
 from shoplake.operators import loads as LD
+from shoplake.session import materialize
 from shoplake.sources.landing import read_landing
 
 
@@ -27,12 +28,14 @@ class WarehouseLoad:
     (absent for a first load into an empty warehouse). ``keys=False`` skips
     surrogate-key numbering (the key columns stay null) for jobs that never
     read them. ``join_opts`` tune hot-key handling of lookup joins.
+    ``write_cleaned`` writes each landing table's cleaned rows once, for loads
+    that also need rejects and counts: the landing tables are then read once.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, *, keys: bool = True,
                  run_ts: dt.datetime | None = None, existing: dict[str, DataFrame] | None = None,
                  calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR,
-                 join_opts: dict | None = None):
+                 join_opts: dict | None = None, write_cleaned: bool = False):
         self.spark = spark
         self.landing_dir = landing_dir
         self.keys = keys
@@ -40,6 +43,7 @@ class WarehouseLoad:
         self.existing = existing or {}
         self.calendar = calendar
         self.join_opts = join_opts or {}
+        self.stage = partial(materialize, purpose="cleaned") if write_cleaned else LD.computed_when_used
         #: Product facts that failed to load: products are built from the others.
         self.left_out: set[str] = set()
         self._landing: dict[str, DataFrame] = {}
@@ -53,7 +57,7 @@ class WarehouseLoad:
     @cached_property
     def customers(self) -> LD.EntityLoad:
         return LD.load_customers(self.landing("customers_master"), self.existing.get("customers"),
-                                 self.run_ts, self.keys)
+                                 self.run_ts, self.keys, self.stage)
 
     @property
     def customer_keys(self) -> DataFrame:
@@ -65,7 +69,7 @@ class WarehouseLoad:
         earlier = self.customers.table if "customers" in self.existing else None
         return LD.load_orders(self.landing("payment_transactions"), self.customers.chosen,
                               self.existing.get("orders"), self.run_ts, self.keys,
-                              customers_table=earlier, **self.join_opts)
+                              customers_table=earlier, stage=self.stage, **self.join_opts)
 
     @property
     def orders(self) -> LD.EntityLoad:
@@ -81,35 +85,35 @@ class WarehouseLoad:
     def reviews_unkeyed(self) -> LD.EntityLoad:
         return LD.load_reviews(self.landing("customer_reviews"), self.customer_keys,
                                self.existing.get("reviews"), self.run_ts, self.keys,
-                               **self.join_opts)
+                               stage=self.stage, **self.join_opts)
 
     @cached_property
     def tickets(self) -> LD.EntityLoad:
         return LD.load_support_tickets(self.landing("support_tickets"), self.customer_keys,
                                        self.existing.get("support_tickets"), self.keys,
-                                       **self.join_opts)
+                                       stage=self.stage, **self.join_opts)
 
     @cached_property
     def sends(self) -> LD.EntityLoad:
         return LD.load_marketing_sends(self.landing("email_sends"), self.customer_keys,
                                        self.existing.get("marketing_sends"), self.keys,
-                                       **self.join_opts)
+                                       stage=self.stage, **self.join_opts)
 
     @cached_property
     def campaigns(self) -> LD.EntityLoad:
         return LD.load_campaigns(self.landing("marketing_campaigns"),
-                                 self.existing.get("campaigns"), self.keys)
+                                 self.existing.get("campaigns"), self.keys, self.stage)
 
     # ----------------------------------------------------------------- product facts
     @cached_property
     def prices_unkeyed(self) -> LD.EntityLoad:
         return LD.load_competitor_prices(self.landing("competitor_pricing"),
-                                         self.existing.get("competitor_pricing"), self.keys)
+                                         self.existing.get("competitor_pricing"), self.keys, self.stage)
 
     @cached_property
     def inventory_unkeyed(self) -> LD.EntityLoad:
         return LD.load_inventory(self.landing("inventory_adjustments"),
-                                 self.existing.get("inventory_adjustments"), self.keys)
+                                 self.existing.get("inventory_adjustments"), self.keys, self.stage)
 
     @property
     def product_facts(self) -> dict[str, DataFrame]:
