@@ -1,11 +1,13 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
 The index holds one posting (document, position, term) for every document word
-that some benchmark item uses. For each window of consecutive benchmark words,
-the two terms with the fewest postings are looked up, their positions are
-shifted by their places in the window, and documents where both shifted lists
-agree are candidates. Candidates are few; they are compared word by word with
-the document, so only exact phrases count.
+that some benchmark item uses. The phrases looked up are the distinct windows of
+consecutive benchmark words. For each phrase, the three terms with the fewest
+postings are looked up and their positions shifted by their places in the phrase.
+Documents where two shifted lists agree, or nearly agree, are candidates. Candidates
+are few; they are compared word by word with the document. Phrases found exactly
+make a document contaminated. Phrases with one word added, dropped or changed are
+reported as near matches.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z lower-cased. Everything runs as Spark SQL operations. Documents are
@@ -42,11 +44,14 @@ def words_of(text: Column) -> Column:
     return F.split(trimmed, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def benchmark_terms(benchmark: DataFrame) -> DataFrame:
-    """item_id, words and ``item``, a key of both, of every benchmark item that has words."""
-    return (benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
-            .where(F.element_at("item_words", 1) != "").distinct()
-            .withColumn("item", F.xxhash64("item_words", F.col("item_id").isNull(), "item_id")))
+def benchmark_phrases(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """(item_id, phrase, phrase_words): every window of each item; short items are one phrase."""
+    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+             .where(F.element_at("words", 1) != "").distinct())
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
+    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
+    return (items.select("item_id", F.explode(F.array_distinct(windows)).alias("phrase_words"))
+            .select("item_id", F.xxhash64("phrase_words").alias("phrase"), "phrase_words"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -66,58 +71,65 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(postings, "postings").withColumn("id_key", F.xxhash64("doc_id"))
 
 
-def _rarest_terms(items: DataFrame, terms: DataFrame, postings_per_term: DataFrame,
-                  window_words: int) -> DataFrame:
-    """Lookups (term, item, first, second, place, role): two rarest places of each window."""
-    placed = (items.select("item", F.posexplode("item_words").alias("place", "term_word"))
+def _rarest_terms(phrases: DataFrame, terms: DataFrame, postings_per_term: DataFrame) -> DataFrame:
+    """Lookups (term, phrase, place, role, lookups): the three rarest places of each phrase."""
+    placed = (phrases.select("phrase", F.posexplode("phrase_words").alias("place", "term_word"))
               .join(terms, "term_word").join(postings_per_term, "term", "left"))
-    weighed = placed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct(
-        "place", F.coalesce("postings", F.lit(0)).alias("postings"), "term"))).alias("places"))
-    windows = weighed.select("item", F.explode(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("places") - (window_words - 1), F.lit(1))),
-        lambda start: F.slice(F.sort_array(F.transform(
-            F.slice("places", start, window_words),
-            lambda p: F.struct(p["postings"].alias("postings"), p["place"].alias("place"),
-                               p["term"].alias("term")))), 1, 2))).alias("rarest"))
-    # A window with a term that no document uses cannot occur.
-    possible = windows.where(F.col("rarest")[0]["postings"] > 0).select(
-        "item", F.col("rarest")[0]["place"].alias("first"),
-        F.element_at("rarest", -1)["place"].alias("second"), "rarest").distinct()
-    return possible.select("item", "first", "second", F.posexplode("rarest").alias("role", "r")).select(
-        F.col("r.term").alias("term"), "item", "first", "second",
-        F.col("r.place").alias("place"), (F.col("role") + 1).alias("role"))
-
-
-def candidate_alignments(index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Documents and shifts (document position minus item position) where both lists agree."""
-    both = F.when(F.col("first") == F.col("second"), 1).otherwise(3)
-    return (index.where(F.col("term").isNotNull()).join(lookups, "term")
-            .groupBy(*DOC_KEY, "item", "first", "second",
-                     (F.col("pos") - F.col("place")).alias("shift"))
-            .agg(F.bit_or("role").alias("roles")).where(F.col("roles") == both)
-            .select(*DOC_KEY, "item", "shift").distinct())
-
-
-def phrase_matches(docs: DataFrame, alignments: DataFrame, items: DataFrame,
-                   window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Per document key, ``matches``: (start, words, item_id) of each window found word by word."""
-    wanted = (alignments.join(items, "item").groupBy(*DOC_KEY)
-              .agg(F.collect_list(F.struct("item_id", "shift", "item_words")).alias("wanted")))
-    texts = (docs.select(*document_key(), "text").join(wanted, DOC_KEY)
-             .dropDuplicates(DOC_KEY))
-
-    def windows(words: Column, w: Column) -> Column:
-        length = F.least(F.size(w["item_words"]), F.lit(window_words))
-        starts = F.sequence(F.lit(0), F.size(w["item_words"]) - length)
-        found = F.filter(starts, lambda s: (s + w["shift"] >= 0) & (
-            F.slice(words, F.greatest(s + w["shift"], F.lit(0)) + 1, length)
-            == F.slice(w["item_words"], s + 1, length)))
-        return F.transform(found, lambda s: F.struct(
-            (s + w["shift"]).alias("start"), length.alias("words"), w["item_id"].alias("item_id")))
-
-    found = bound(words_of(F.col("text")), lambda words: F.array_sort(F.flatten(
-        F.transform("wanted", lambda w: windows(words, w)))))
-    return texts.select(*DOC_KEY, found.alias("matches"))
+    weighed = placed.groupBy("phrase").agg(F.slice(F.sort_array(F.collect_list(F.struct(
+        F.coalesce("postings", F.lit(0)).alias("postings"), "place", "term"))), 1, 3).alias("rarest"))
+    return weighed.select("phrase", F.size("rarest").alias("lookups"), F.posexplode("rarest").alias("role", "r")).select(
+        "phrase", "lookups", "role", "r.place", "r.term")
+
+
+def candidate_places(index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(document key, phrase, starts) where two rare terms stand as in the phrase, or one word off."""
+    hits = F.array_sort(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "role")))
+    found = (index.where(F.col("term").isNotNull()).join(lookups, "term")
+             .groupBy(*DOC_KEY, "phrase").agg(hits.alias("hits"), F.min("lookups").alias("lookups"),
+                                              F.count_distinct("role").alias("roles"))
+             .where(F.col("roles") >= F.least("lookups", F.lit(2))))
+    close = F.filter(F.zip_with("hits", F.slice("hits", 2, F.size("hits")), lambda a, b: F.when(
+        (b["start"] - a["start"] <= 1) & (a["role"] != b["role"]), a["start"])), lambda start: start.isNotNull())
+    around = F.flatten(F.transform(close, lambda start: F.array(start - 1, start, start + 1)))
+    starts = F.when(F.col("lookups") == 1, F.col("hits.start")).otherwise(around)
+    starts = F.filter(F.array_distinct(starts), lambda start: start >= 0)
+    return found.select(*DOC_KEY, "phrase", starts.alias("starts")).where(F.size("starts") > 0)
+
+
+def _one_word_off(words: Column, phrase: Column, start: Column, length: int) -> Column:
+    """Whether the phrase stands at ``start`` but for one word added, dropped or changed."""
+    def equal(shift: int) -> Column:
+        there = F.slice(words, F.greatest(start + (shift + 1), F.lit(1)), length)
+        return F.zip_with(phrase, there, lambda a, b: F.coalesce(a == b, F.lit(False)))
+
+    def run(flags: Column) -> Column:
+        stop = F.array_position(flags, F.lit(False))
+        return F.when(stop == 0, F.lit(length)).otherwise(stop - 1)
+
+    before = run(equal(0))
+    return ((before + run(F.reverse(equal(0))) >= length - 1) | (before + run(F.reverse(equal(1))) >= length)
+            | ((start > 0) & (before + run(F.reverse(equal(-1))) >= length - 1)))
+
+
+def phrase_matches(docs: DataFrame, places: DataFrame, phrases: DataFrame, window_words: int) -> DataFrame:
+    """(document key, ``found``): phrases of each document with the starts of exact matches.
+
+    ``near`` tells whether the phrase stands somewhere with one word added, dropped or changed.
+    """
+    wanted = (places.join(phrases.select("phrase", "phrase_words").distinct(), "phrase").groupBy(*DOC_KEY)
+              .agg(F.collect_list(F.struct("phrase", "phrase_words", "starts")).alias("wanted")))
+    texts = docs.select(*document_key(), "text").join(wanted, DOC_KEY).dropDuplicates(DOC_KEY)
+
+    def compared(words: Column, w: Column) -> Column:
+        length = F.size(w["phrase_words"])
+        exact = F.filter(w["starts"], lambda at: F.slice(words, at + 1, length) == w["phrase_words"])
+        near = (F.size(exact) == 0) & (length == window_words) & F.exists(
+            w["starts"], lambda at: _one_word_off(words, w["phrase_words"], at, window_words))
+        return F.struct(w["phrase"].alias("phrase"), length.alias("words"), exact.alias("starts"), near.alias("near"))
+
+    found = bound(words_of(F.col("text")), lambda words: F.filter(
+        F.transform("wanted", lambda w: compared(words, w)), lambda f: f["near"] | (F.size(f["starts"]) > 0)))
+    return texts.select(*DOC_KEY, found.alias("found")).where(F.size("found") > 0)
 
 
 def _covered_words(matches: Column) -> Column:
@@ -130,41 +142,52 @@ def _covered_words(matches: Column) -> Column:
         lambda seen: seen["total"].cast("long"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame,
-                       window_words: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: doc_id, its key, n_words and ``matches`` (null or empty if clean)."""
-    items = benchmark_terms(benchmark)
-    distinct_words = items.select(F.explode("item_words").alias("term_word")).distinct()
+def find_contamination(docs: DataFrame, phrases: DataFrame,
+                       window_words: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """All documents (doc_id, key, n_words), and (key, found) of those with matches."""
+    distinct_words = phrases.select(F.explode("phrase_words").alias("term_word")).distinct()
     terms = materialize(distinct_words.select(
         "term_word", F.monotonically_increasing_id().alias("term")), "benchmark-terms")
     index = build_index(docs, terms)
     per_term = (index.where(F.col("term").isNotNull()).groupBy("term")
                 .agg(F.count(F.lit(1)).alias("postings")))
-    lookups = materialize(_rarest_terms(items, terms, per_term, window_words), "rarest-terms")
-    matches = phrase_matches(docs, candidate_alignments(index, lookups), items, window_words)
-    listed = index.where(F.col("pos") == 0).select("doc_id", *DOC_KEY, "n_words")
-    return listed.join(matches, DOC_KEY, "left")
+    distinct_phrases = phrases.select("phrase", "phrase_words").distinct()
+    lookups = materialize(_rarest_terms(distinct_phrases, terms, per_term), "rarest-terms")
+    matches = phrase_matches(docs, candidate_places(index, lookups), phrases, window_words)
+    return index.where(F.col("pos") == 0).select("doc_id", *DOC_KEY, "n_words"), matches
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per document: words, words inside benchmark windows, and which items occur.
 
-    Items count by id; those without one count as a single item with an empty id.
+    ``n_near`` counts further items with a window that occurs but for one word. Items count by id;
+    those without one count as a single item with an empty id.
     """
-    found = find_contamination(docs, benchmark)
-    item_ids = F.array_sort(F.array_distinct(F.transform(
-        F.coalesce("matches", F.array().cast(found.schema["matches"].dataType)),
-        lambda m: F.coalesce(m["item_id"].cast("string"), F.lit("")))))
-    return found.select(
+    phrases = materialize(benchmark_phrases(benchmark, window_words), "phrases")
+    listed, matches = find_contamination(docs, phrases, window_words)
+    matches = materialize(matches, "matches")
+    spans = F.array_sort(F.flatten(F.transform("found", lambda f: F.transform(
+        f["starts"], lambda at: F.struct(at.alias("start"), f["words"].alias("words"))))))
+    covered = matches.select(*DOC_KEY, _covered_words(spans).alias("n_hit"))
+    item = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = (matches.select(*DOC_KEY, F.explode("found").alias("f"))
+             .select(*DOC_KEY, "f.phrase", (F.size("f.starts") > 0).alias("exact"))
+             .join(phrases.select("phrase", item.alias("item_id")), "phrase")
+             .groupBy(*DOC_KEY, "item_id").agg(F.bool_or("exact").alias("exact"))
+             .groupBy(*DOC_KEY).agg(F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
+                                    F.count_if(~F.col("exact")).alias("n_near")))
+    item_ids = F.coalesce("items", F.array().cast("array<string>"))
+    return listed.join(covered.join(items, DOC_KEY), DOC_KEY, "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce(_covered_words(F.col("matches")), F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.size(item_ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
-        (F.size(item_ids) > 0).alias("contaminated"))
+        (F.size(item_ids) > 0).alias("contaminated"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with their own columns."""
-    hit = (find_contamination(docs.select("doc_id", "text"), benchmark)
-           .where(F.size("matches") > 0).select(*DOC_KEY))
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The documents without any exact benchmark passage, with their own columns."""
+    phrases = materialize(benchmark_phrases(benchmark, window_words), "phrases")
+    _, matches = find_contamination(docs.select("doc_id", "text"), phrases, window_words)
+    hit = matches.where(F.exists("found", lambda f: F.size(f["starts"]) > 0)).select(*DOC_KEY)
     return rows_by_key(docs).join(hit, DOC_KEY, "left_anti").select("doc.*")

@@ -119,7 +119,7 @@ def test_benchmark_passages(spark, odd_docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = odd_docs.where("doc_id IS NULL OR doc_id <> 10")
     got = decontamination.contamination_report(docs, benchmark).collect()
-    assert by_text(got) == by_text((r.doc_id, *contamination(r.text, items)) for r in docs.collect())
+    assert by_text(row[:6] for row in got) == by_text((r.doc_id, *contamination(r.text, items)) for r in docs.collect())
     clean = decontamination.clean_documents(docs, benchmark)
     assert clean.columns == docs.columns
     assert clean.count() == sum(not r.contaminated for r in got)
@@ -130,12 +130,36 @@ def test_benchmark_items_with_shared_or_missing_ids(spark, odd_docs):
     items = [(0, "boats came back and nobody on the pier spoke about the storm"),
              (0, "zq1 zq2 zq3 zq4 zq5 zq6 zq7 zq8 zq9 zq10 zq11 zq12"), (None, "under a known id")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = decontamination.contamination_report(odd_docs, benchmark).collect()
+    got = [row[:6] for row in decontamination.contamination_report(odd_docs, benchmark).collect()]
     named = [("" if item_id is None else item_id, text) for item_id, text in items]
     assert by_text(got) == by_text((r.doc_id, *contamination(r.text, named)) for r in odd_docs.collect())
     assert decontamination.clean_documents(odd_docs, benchmark).where("text LIKE '%known id'").count() == 0
 
 
+def test_passages_with_a_word_added_dropped_or_changed(spark):
+    passage = "every spring the river carries new sand past the old mill and leaves it there".split()
+    ten = passage[:10]
+    texts = {"exact": (passage, 0, True), "changed": ([*ten[:4], "creek", *ten[5:]], 1, False),
+             "added": ([*ten[:6], "very", *ten[6:]], 1, False), "dropped": (ten[:3] + ten[4:], 1, False),
+             "two changed": ([*ten[:2], "a", "b", *ten[4:]], 0, False), "shuffled": (ten[::-1], 0, False)}
+    docs = spark.createDataFrame([(name, " ".join(["some", "words", *words, "and", "more", "words"]))
+                                  for name, (words, *_) in texts.items()], "doc_id string, text string")
+    benchmark = spark.createDataFrame([("i", " ".join(passage)), ("j", " ".join(passage[:10]))], "item_id string, text string")
+    got = {r.doc_id: (r.n_near, r.contaminated) for r in decontamination.contamination_report(
+        docs, benchmark.where("item_id = 'j'")).collect()}
+    assert got == {name: tuple(expected) for name, (_, *expected) in texts.items()}
+    both = {r.doc_id: (r.n_items, r.n_near) for r in decontamination.contamination_report(docs, benchmark).collect()}
+    assert both["exact"] == (2, 0) and both["added"] == (0, 2)
+
+
+def test_long_repetitive_texts(spark):
+    docs = spark.createDataFrame([(1, "0 " * 200_000), (2, "0 " * 9), (3, "0 1 " * 20_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "0 " * 200), ("b", "0 1 " * 30)], "item_id string, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in
+           decontamination.contamination_report(docs, benchmark).collect()}
+    assert got == {1: (200_000, 200_000, 1), 2: (9, 0, 0), 3: (40_000, 40_000, 1)}
+
+
 def test_site_quality_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
