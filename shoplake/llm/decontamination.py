@@ -2,12 +2,12 @@
 
 The index holds one posting (document, position, term) for every document word
 that some benchmark item uses. The phrases looked up are the distinct windows of
-consecutive benchmark words. For each phrase, the three terms with the fewest
-postings are looked up and their positions shifted by their places in the phrase.
-Documents where two shifted lists agree, or nearly agree, are candidates. Candidates
+consecutive benchmark words, each in the first item that has it. For each phrase, the
+three terms with the fewest postings are looked up and their positions shifted by their
+places in the item. Documents where two shifted lists agree are candidates. Candidates
 are few; they are compared word by word with the document. Phrases found exactly
-make a document contaminated. Phrases with one word added, dropped or changed are
-reported as near matches.
+make a document contaminated. Phrases with one word added, dropped or changed, but two
+of their rarest terms at their distance, are reported as near matches.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z lower-cased. Everything runs as Spark SQL operations. Documents are
@@ -44,14 +44,18 @@ def words_of(text: Column) -> Column:
     return F.split(trimmed, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def benchmark_phrases(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """(item_id, phrase, phrase_words): every window of each item; short items are one phrase."""
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-             .where(F.element_at("words", 1) != "").distinct())
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    return (items.select("item_id", F.explode(F.array_distinct(windows)).alias("phrase_words"))
-            .select("item_id", F.xxhash64("phrase_words").alias("phrase"), "phrase_words"))
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item, item_words) of every benchmark item that has words; ``item`` stands for them."""
+    return (benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
+            .where(F.element_at("item_words", 1) != "").distinct()
+            .withColumn("item", F.xxhash64("item_words")))
+
+
+def item_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """(item_id, item, place, phrase) of every window; a short item is one window."""
+    places = F.sequence(F.lit(0), F.greatest(F.size("item_words") - window_words, F.lit(0)))
+    windows = F.transform(places, lambda at: F.xxhash64(F.slice("item_words", at + 1, window_words)))
+    return items.select("item_id", "item", F.posexplode(windows).alias("place", "phrase"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -71,29 +75,34 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(postings, "postings").withColumn("id_key", F.xxhash64("doc_id"))
 
 
-def _rarest_terms(phrases: DataFrame, terms: DataFrame, postings_per_term: DataFrame) -> DataFrame:
-    """Lookups (term, phrase, place, role, lookups): the three rarest places of each phrase."""
-    placed = (phrases.select("phrase", F.posexplode("phrase_words").alias("place", "term_word"))
+def _rarest_terms(items: DataFrame, terms: DataFrame, postings_per_term: DataFrame,
+                  window_words: int) -> DataFrame:
+    """Lookups (term, item, place, alone): the three rarest places of each listed window.
+
+    ``items`` has item, item_words and ``windows``; ``alone`` marks items of a single word.
+    """
+    placed = (items.select("item", F.posexplode("item_words").alias("place", "term_word"))
               .join(terms, "term_word").join(postings_per_term, "term", "left"))
-    weighed = placed.groupBy("phrase").agg(F.slice(F.sort_array(F.collect_list(F.struct(
-        F.coalesce("postings", F.lit(0)).alias("postings"), "place", "term"))), 1, 3).alias("rarest"))
-    return weighed.select("phrase", F.size("rarest").alias("lookups"), F.posexplode("rarest").alias("role", "r")).select(
-        "phrase", "lookups", "role", "r.place", "r.term")
-
-
-def candidate_places(index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """(document key, phrase, starts) where two rare terms stand as in the phrase, or one word off."""
-    hits = F.array_sort(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "role")))
-    found = (index.where(F.col("term").isNotNull()).join(lookups, "term")
-             .groupBy(*DOC_KEY, "phrase").agg(hits.alias("hits"), F.min("lookups").alias("lookups"),
-                                              F.count_distinct("role").alias("roles"))
-             .where(F.col("roles") >= F.least("lookups", F.lit(2))))
-    close = F.filter(F.zip_with("hits", F.slice("hits", 2, F.size("hits")), lambda a, b: F.when(
-        (b["start"] - a["start"] <= 1) & (a["role"] != b["role"]), a["start"])), lambda start: start.isNotNull())
-    around = F.flatten(F.transform(close, lambda start: F.array(start - 1, start, start + 1)))
-    starts = F.when(F.col("lookups") == 1, F.col("hits.start")).otherwise(around)
-    starts = F.filter(F.array_distinct(starts), lambda start: start >= 0)
-    return found.select(*DOC_KEY, "phrase", starts.alias("starts")).where(F.size("starts") > 0)
+    weighed = placed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct(
+        "place", F.coalesce("postings", F.lit(0)).alias("postings"), "term"))).alias("places"))
+    rarest = F.transform("windows.place", lambda at: F.slice(F.sort_array(F.transform(
+        F.slice("places", at + 1, window_words), lambda p: F.struct(
+            p["postings"].alias("postings"), p["place"].alias("place"), p["term"].alias("term")))), 1, 3))
+    return (weighed.join(items.select("item", "windows"), "item")
+            .select("item", (F.size("places") == 1).alias("alone"), F.explode(F.array_distinct(F.flatten(rarest))).alias("r"))
+            .select("r.term", "item", "r.place", "alone"))
+
+
+def candidate_alignments(index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Where two rare terms of an item stand at their distance in a document.
+
+    ``shift`` is a document position less its place in the item; ``low`` and ``high`` are the
+    outermost places that agree.
+    """
+    return (index.where(F.col("term").isNotNull()).join(lookups, "term")
+            .groupBy(*DOC_KEY, "item", (F.col("pos") - F.col("place")).alias("shift"))
+            .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.bool_or("alone").alias("alone"))
+            .where("low < high or alone").drop("alone"))
 
 
 def _one_word_off(words: Column, phrase: Column, start: Column, length: int) -> Column:
@@ -111,24 +120,32 @@ def _one_word_off(words: Column, phrase: Column, start: Column, length: int) ->
             | ((start > 0) & (before + run(F.reverse(equal(-1))) >= length - 1)))
 
 
-def phrase_matches(docs: DataFrame, places: DataFrame, phrases: DataFrame, window_words: int) -> DataFrame:
-    """(document key, ``found``): phrases of each document with the starts of exact matches.
+def phrase_matches(docs: DataFrame, alignments: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """(document key, ``found``): phrases that stand in each document, as (start, words, phrase, exact).
 
-    ``near`` tells whether the phrase stands somewhere with one word added, dropped or changed.
+    Phrases that are not exact have one word added, dropped or changed.
     """
-    wanted = (places.join(phrases.select("phrase", "phrase_words").distinct(), "phrase").groupBy(*DOC_KEY)
-              .agg(F.collect_list(F.struct("phrase", "phrase_words", "starts")).alias("wanted")))
+    wanted = (alignments.groupBy(*DOC_KEY, "item").agg(F.collect_list(F.struct("shift", "low", "high")).alias("at"))
+              .join(items, "item").groupBy(*DOC_KEY)
+              .agg(F.collect_list(F.struct("item_words", "windows", "at")).alias("wanted")))
     texts = docs.select(*document_key(), "text").join(wanted, DOC_KEY).dropDuplicates(DOC_KEY)
 
-    def compared(words: Column, w: Column) -> Column:
-        length = F.size(w["phrase_words"])
-        exact = F.filter(w["starts"], lambda at: F.slice(words, at + 1, length) == w["phrase_words"])
-        near = (F.size(exact) == 0) & (length == window_words) & F.exists(
-            w["starts"], lambda at: _one_word_off(words, w["phrase_words"], at, window_words))
-        return F.struct(w["phrase"].alias("phrase"), length.alias("words"), exact.alias("starts"), near.alias("near"))
-
-    found = bound(words_of(F.col("text")), lambda words: F.filter(
-        F.transform("wanted", lambda w: compared(words, w)), lambda f: f["near"] | (F.size(f["starts"]) > 0)))
+    def compared(words: Column, item: Column, at: Column, window: Column) -> Column:
+        phrase = F.slice(item["item_words"], window["place"] + 1, window_words)
+        start = window["place"] + at["shift"]
+        exact = (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(phrase)) == phrase)
+        near = (F.size(phrase) == window_words) & F.exists(
+            F.array(start - 1, start, start + 1),
+            lambda s: (s >= 0) & _one_word_off(words, phrase, F.greatest(s, F.lit(0)), window_words))
+        return F.when(exact | near, F.struct(start.alias("start"), F.size(phrase).alias("words"),
+                                             window["phrase"].alias("phrase"), exact.alias("exact")))
+
+    def windows(words: Column, item: Column, at: Column) -> Column:
+        touched = F.filter(item["windows"], lambda w: (w["place"] > at["low"] - window_words) & (w["place"] <= at["high"]))
+        return F.filter(F.transform(touched, lambda w: compared(words, item, at, w)), lambda m: m.isNotNull())
+
+    found = bound(words_of(F.col("text")), lambda words: F.flatten(F.transform("wanted", lambda item: F.flatten(
+        F.transform(item["at"], lambda at: windows(words, item, at))))))
     return texts.select(*DOC_KEY, found.alias("found")).where(F.size("found") > 0)
 
 
@@ -142,18 +159,20 @@ def _covered_words(matches: Column) -> Column:
         lambda seen: seen["total"].cast("long"))
 
 
-def find_contamination(docs: DataFrame, phrases: DataFrame,
-                       window_words: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+def find_contamination(docs: DataFrame, items: DataFrame, windows: DataFrame,
+                       window_words: int) -> tuple[DataFrame, DataFrame]:
     """All documents (doc_id, key, n_words), and (key, found) of those with matches."""
-    distinct_words = phrases.select(F.explode("phrase_words").alias("term_word")).distinct()
+    first = (windows.groupBy("phrase").agg(F.min(F.struct("item", "place")).alias("first"))
+             .groupBy("first.item").agg(F.collect_list(F.struct("first.place", "phrase")).alias("windows")))
+    items = materialize(items.select("item", "item_words").distinct().join(first, "item"), "benchmark-items")
+    distinct_words = items.select(F.explode("item_words").alias("term_word")).distinct()
     terms = materialize(distinct_words.select(
         "term_word", F.monotonically_increasing_id().alias("term")), "benchmark-terms")
     index = build_index(docs, terms)
     per_term = (index.where(F.col("term").isNotNull()).groupBy("term")
                 .agg(F.count(F.lit(1)).alias("postings")))
-    distinct_phrases = phrases.select("phrase", "phrase_words").distinct()
-    lookups = materialize(_rarest_terms(distinct_phrases, terms, per_term), "rarest-terms")
-    matches = phrase_matches(docs, candidate_places(index, lookups), phrases, window_words)
+    lookups = materialize(_rarest_terms(items, terms, per_term, window_words), "rarest-terms")
+    matches = phrase_matches(docs, candidate_alignments(index, lookups), items, window_words)
     return index.where(F.col("pos") == 0).select("doc_id", *DOC_KEY, "n_words"), matches
 
 
@@ -163,16 +182,17 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
     ``n_near`` counts further items with a window that occurs but for one word. Items count by id;
     those without one count as a single item with an empty id.
     """
-    phrases = materialize(benchmark_phrases(benchmark, window_words), "phrases")
-    listed, matches = find_contamination(docs, phrases, window_words)
+    items = benchmark_items(benchmark)
+    windows = materialize(item_windows(items, window_words), "phrases")
+    listed, matches = find_contamination(docs, items, windows, window_words)
     matches = materialize(matches, "matches")
-    spans = F.array_sort(F.flatten(F.transform("found", lambda f: F.transform(
-        f["starts"], lambda at: F.struct(at.alias("start"), f["words"].alias("words"))))))
+    spans = F.array_sort(F.filter("found", lambda f: f["exact"]))
     covered = matches.select(*DOC_KEY, _covered_words(spans).alias("n_hit"))
     item = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = (matches.select(*DOC_KEY, F.explode("found").alias("f"))
-             .select(*DOC_KEY, "f.phrase", (F.size("f.starts") > 0).alias("exact"))
-             .join(phrases.select("phrase", item.alias("item_id")), "phrase")
+    items = (matches.select(*DOC_KEY, F.explode(F.array_distinct(F.transform("found", lambda f: F.struct(
+                 f["phrase"].alias("phrase"), f["exact"].alias("exact"))))).alias("f"))
+             .select(*DOC_KEY, "f.phrase", "f.exact")
+             .join(windows.select("phrase", item.alias("item_id")).distinct(), "phrase")
              .groupBy(*DOC_KEY, "item_id").agg(F.bool_or("exact").alias("exact"))
              .groupBy(*DOC_KEY).agg(F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
                                     F.count_if(~F.col("exact")).alias("n_near")))
@@ -187,7 +207,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents without any exact benchmark passage, with their own columns."""
-    phrases = materialize(benchmark_phrases(benchmark, window_words), "phrases")
-    _, matches = find_contamination(docs.select("doc_id", "text"), phrases, window_words)
-    hit = matches.where(F.exists("found", lambda f: F.size(f["starts"]) > 0)).select(*DOC_KEY)
+    items = benchmark_items(benchmark)
+    windows = item_windows(items, window_words)
+    _, matches = find_contamination(docs.select("doc_id", "text"), items, windows, window_words)
+    hit = matches.where(F.exists("found", lambda f: f["exact"])).select(*DOC_KEY)
     return rows_by_key(docs).join(hit, DOC_KEY, "left_anti").select("doc.*")

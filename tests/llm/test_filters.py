@@ -140,7 +140,7 @@ def test_passages_with_a_word_added_dropped_or_changed(spark):
     passage = "every spring the river carries new sand past the old mill and leaves it there".split()
     ten = passage[:10]
     texts = {"exact": (passage, 0, True), "changed": ([*ten[:4], "creek", *ten[5:]], 1, False),
-             "added": ([*ten[:6], "very", *ten[6:]], 1, False), "dropped": (ten[:3] + ten[4:], 1, False),
+             "added": ([*ten[:6], "very", *ten[6:]], 1, False), "dropped": (ten[:7] + ten[8:], 1, False),
              "two changed": ([*ten[:2], "a", "b", *ten[4:]], 0, False), "shuffled": (ten[::-1], 0, False)}
     docs = spark.createDataFrame([(name, " ".join(["some", "words", *words, "and", "more", "words"]))
                                   for name, (words, *_) in texts.items()], "doc_id string, text string")
