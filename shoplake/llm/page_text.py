@@ -9,7 +9,8 @@ the whole page as context.
 The network learns from pages of the same table, up to a stated number. Their
 blocks are labelled by their containers (an article or main element against
 menus, footers, adverts and so on), and the same texts are also laid out anew in
-other containers, so that it knows layouts beyond those it was shown.
+other containers, so that it knows layouts beyond those it was shown. Telling names
+are hidden at random there, so that texts and neighbours have to count as well.
 
 Defined results: null or empty html gives an empty text; repeated rows give
 repeated results; pages of any length are read whole.
@@ -27,10 +28,13 @@ from html.parser import HTMLParser
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.llm.block_lstm import BlockLstm
 
-PATH_SIZE, WORD_SIZE = 96, 24
+#: Places for names that tell something, for all other names, and for words of the text.
+NAMED, UNNAMED, WORD_SIZE = 96, 16, 24
+PATH_SIZE = NAMED + UNNAMED
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -51,6 +55,8 @@ IMPLIED = {
 ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search "
                    "section summary table ul".split())
+#: Class names that say what a page has or lacks, not what the element is.
+STATE = re.compile(r"(?<![\w-])(?:no|not|has|have|with|without|is|hide|show)-[\w-]+")
 #: Words of tag names, classes, ids and roles that hold an article, and those that never do.
 ARTICLE = ["article", "main", "content", "post", "entry", "story", "body-text", "articlebody"]
 OTHER = ["nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "ads", "advert",
@@ -58,6 +64,7 @@ OTHER = ["nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "a
          "popup", "modal", "newsletter", "subscribe", "comment", "comments", "discussion", "reply",
          "related", "recommended", "share", "social", "breadcrumb", "pagination", "widget", "login"]
 PLAIN = ["div", "section", "ul", "li", "p", "wrapper", "container", "inner", "row", "box"]
+TELLING = frozenset([*ARTICLE, *OTHER, *PLAIN, *INLINE, *ENDS_P, *IMPLIED, "html", "body"])
 
 Block = tuple[frozenset, str]
 
@@ -72,13 +79,15 @@ class _BlockParser(HTMLParser):
         self.open: list[tuple[str, frozenset, int]] = []
         self.unseen = 0
         self.places: dict[str, list[int]] = defaultdict(list)  # in ``open``, by tag
-        self.path = self.block_path = frozenset()
+        self.path = frozenset()
+        #: Path at the first visible text of the block.
+        self.block_path: frozenset | None = None
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((self.block_path, text))
+        if self.block_path is not None:
+            self.blocks.append((self.block_path, " ".join("".join(self.parts).split())))
+            self.block_path = None
         self.parts = []
 
     def _close(self, tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
@@ -105,8 +114,11 @@ class _BlockParser(HTMLParser):
             if tag in ENDS_P:
                 self._close(*IMPLIED["p"])
         if tag not in VOID:
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-            words = {tag, *re.findall(r"[a-z]+", named.lower())} if named else {tag}
+            words = {tag}
+            # The names of a whole page describe its theme, those of inline elements a few words.
+            if attrs and tag not in INLINE and tag not in ("html", "body"):
+                named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
+                words.update(re.findall(r"[a-z]+", STATE.sub(" ", named.lower())))
             self.places[tag].append(len(self.open))
             self.open.append((tag, self.path, self.unseen))
             self.unseen += tag in UNSEEN
@@ -128,7 +140,7 @@ class _BlockParser(HTMLParser):
             if self.open[-1][0] != "head" or not data.strip():
                 return
             self.handle_endtag("head")
-        if not self.parts or not "".join(self.parts[-1:]).strip():
+        if self.block_path is None and data.strip():
             self.block_path = self.path
         self.parts.append(data)
 
@@ -148,7 +160,7 @@ def _slot(word: str, size: int) -> int:
 
 @lru_cache(maxsize=20_000)
 def _path_slots(path: frozenset) -> list[int]:
-    return [_slot(word, PATH_SIZE) for word in path]
+    return [_slot(word, NAMED) if word in TELLING else NAMED + _slot(word, UNNAMED) for word in path]
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
@@ -169,21 +181,29 @@ def container_labels(blocks: list[Block]) -> list[bool]:
 
 
 def _new_layout(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], list[bool]]:
-    """The texts in random containers: other parts around and within one article."""
-    def placed(words: list[str], some: list[str]) -> list[Block]:
-        path = frozenset([str(rng.choice(words)), *rng.choice(PLAIN, rng.integers(1, 4)), "html", "body"])
-        return [(path, text) for text in some]
+    """The texts in random containers: other parts around and within one article.
+
+    The article's name is often missing, at times all names are; other parts are then short.
+    """
+    all_hidden = rng.random() < 0.25
+    article_hidden = all_hidden or rng.random() < 0.4
+
+    def placed(words: list[str], some: list[str], tags: list[str]) -> list[Block]:
+        own_names = [f"name-{i}" for i in rng.integers(0, 1000, rng.integers(0, 4))]
+        path = frozenset([*words, *own_names, *rng.choice(PLAIN, rng.integers(0, 4)), "html", "body", "div"])
+        return [(path | {str(rng.choice(tags))}, text) for text in some]
 
     def other_part() -> list[Block]:
-        some = [str(rng.choice(texts)) for _ in range(rng.integers(1, 5))]
-        if rng.random() < 0.6:
-            some = [" ".join(text.split()[:rng.integers(1, 6)]) for text in some]
-        part = placed(OTHER, some)
-        if rng.random() < 0.3:  # within the article's own container
-            part = [(path | {str(rng.choice(ARTICLE))}, text) for path, text in part]
-        return part
-
-    article = placed(ARTICLE, texts)
+        some = [str(rng.choice(texts)) for _ in range(rng.integers(1, 7))]
+        if all_hidden or rng.random() < 0.6:
+            some = [" ".join(text.split()[:rng.integers(1, 6)]).rstrip(".!?") or "-" for text in some]
+        within = [str(rng.choice(ARTICLE))] if rng.random() < 0.3 and not article_hidden else []
+        return placed(within if all_hidden else [str(rng.choice(OTHER)), *within], some, ["li", "a", "p", "div"])
+
+    if article_hidden:  # what is left to tell it by should not be the length of this table's paragraphs
+        texts = [" ".join(text.split()[:rng.integers(8, 60)]).rstrip(".!?,") + "." if rng.random() < 0.5 else text
+                 for text in texts]
+    article = placed([] if article_hidden else [str(rng.choice(ARTICLE))], texts, ["p", "p", "p", "div", "li"])
     cut = int(rng.integers(0, len(article) + 1))
     parts = [(other_part(), False) for _ in range(rng.integers(0, 4))]
     parts += [(article[:cut], True), (other_part() if rng.random() < 0.4 else [], False),
@@ -219,6 +239,8 @@ def train_labeller(pages: list[str], steps: int = 150, batch: int = 24, seed: in
                 start = int(rng.integers(0, max(len(blocks) - 60, 0) + 1))
                 chosen.append((blocks[start:start + 60], labels[start:start + 60]))
             x, lengths = padded([block_vectors(blocks) for blocks, _ in chosen])
+            for page in range(0, batch, 2):  # as if the text were in another language
+                x[:, page, PATH_SIZE:-2] = x[:, page, PATH_SIZE + rng.permutation(WORD_SIZE)]
             y = np.zeros(x.shape[:2])
             for i, (_, labels) in enumerate(chosen):
                 y[:len(labels), i] = labels
@@ -250,12 +272,15 @@ def main_texts(pages: list[str], model: BlockLstm, most_items: int = 20_000) ->
     return texts
 
 
-def extract_texts(pages: DataFrame, max_training_pages: int = 200) -> DataFrame:
+def extract_texts(pages: DataFrame, max_training_pages: int = 200,
+                  max_training_bytes: int = 500_000) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
-    The labeller is fitted on the first ``max_training_pages`` pages with html.
+    The labeller is fitted on the first ``max_training_pages`` pages with html of at most
+    ``max_training_bytes`` each.
     """
-    sample = pages.where("html IS NOT NULL").select("html").take(max_training_pages)
+    sample = (pages.where(F.octet_length("html") <= max_training_bytes).select("html")
+              .take(max_training_pages))
     model = train_labeller([row.html for row in sample])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
