@@ -17,6 +17,7 @@ from shoplake.operators import analytics as A
 from shoplake.operators import dimensions as D
 from shoplake.operators import estimates as E
 from shoplake.operators import identity as I
+from shoplake.operators import lookalikes as LA
 from shoplake.operators import models as M
 from shoplake.operators import quality as Q
 from shoplake.operators.joins import lookup_join
@@ -411,6 +412,11 @@ def duplicate_emails(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Q.duplicate_emails(_load(spark, landing_dir).customers.table)
 
 
+def misspelt_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers who are probably registered twice under slightly different names and mails."""
+    return LA.misspelt_customers(_load(spark, landing_dir).customers.table)
+
+
 def null_critical_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     w = _load(spark, landing_dir, keys=True)
     return Q.null_critical_fields(w.orders.table).select(*ORDER_COLUMNS)

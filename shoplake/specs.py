@@ -94,18 +94,6 @@ ONE_OF_COLUMNS: dict[str, tuple[str, ...]] = {
     "payment_transactions": ("paypal_email", "email"),
 }
 
-# Natural key of each landing table's entity.
-LANDING_KEY = {
-    "customers_master": "customer_id",
-    "payment_transactions": "transaction_id",
-    "customer_reviews": "review_id",
-    "competitor_pricing": "snapshot_id",
-    "support_tickets": "ticket_id",
-    "email_sends": "send_id",
-    "inventory_adjustments": "adjustment_id",
-    "marketing_campaigns": "campaign_id",
-}
-
 # Landing table feeding each warehouse entity.
 ENTITY_SOURCE = {
     "customers": "customers_master",
@@ -225,12 +213,3 @@ WAREHOUSE: dict[str, TableSpec] = {
 WAREHOUSE_ORDER = ("customers", "orders", "reviews", "competitor_pricing", "support_tickets",
                    "marketing_sends", "campaigns", "inventory_adjustments", "products",
                    "dim_products", "dim_date")
-
-# Length limits of the warehouse's bounded text columns, per entity, in the
-# order they are checked.
-LENGTH_LIMITS = {
-    "orders": (("transaction_id", 100), ("status", 50), ("currency", 10)),
-    "support_tickets": (("priority", 20), ("status", 20), ("category", 50)),
-    "campaigns": (("channel", 50),),
-    "inventory_adjustments": (("type", 20), ("warehouse", 50)),
-}
