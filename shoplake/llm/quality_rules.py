@@ -6,6 +6,10 @@ decides how much work is done, never which documents are kept. The order comes
 from a small sample: each rule's rejection rate divided by its measured
 evaluation time, highest first.
 
+Counts that are reported for every document are taken first, in
+:func:`measure_texts`. Rules that search the text for something else do so
+inside the cascade, and only for documents that the rules before them keep.
+
 Words are runs of characters other than ASCII white space. Everything is
 expressed with Spark SQL functions over one row at a time: no shuffle, and a
 very long document costs time in proportion to its length.
@@ -25,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.expressions import bound
+from shoplake.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -118,43 +123,56 @@ def base_rules() -> list[Rule]:
 
 
 def production_rules(text_col: str = "text") -> list[Rule]:
-    """The base rules and rules on symbols, lines, capitals and word shapes."""
+    """The base rules, rules on other counts, and rules that search the text themselves."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.greatest(F.col("n_words"), F.lit(1))
+    lines = F.greatest(F.col("n_lines"), F.lit(1))
+
+    def found(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
     return base_rules() + [
         Rule("symbols", 10 * F.col("n_symbols") > words),
-        Rule("repeated_lines", 10 * F.col("n_dup_lines") > 3 * F.greatest(F.col("n_lines"), F.lit(1))),
+        Rule("repeated_lines", 10 * F.col("n_dup_lines") > 3 * lines),
         Rule("word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 20 * words)),
-        Rule("capitals", 2 * F.regexp_count(text, F.lit(r"\p{Lu}")) > F.col("word_chars")),
+        Rule("capitals", 2 * found(r"\p{Lu}") > F.col("word_chars")),
+        Rule("cut_lines", 10 * found(r"(?:\.\.\.|…)[\x20\t\x0B-\r]*+(?:\n|\z)") > 3 * lines),
+        Rule("list_items", 10 * found(r"(?:\A|\n)[\x20\t\x0B-\r]*+[-*•]\x20") > 9 * lines),
+        Rule("no_letters", 2 * found(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?![^\x20\x09-\x0D])") > words),
     ]
 
 
-def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """Order rules by rejection rate per second of evaluation, measured on ``sample``."""
-    def seconds(condition: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        return time.perf_counter() - began, rejected
+def order_rules(sample: DataFrame, rules: list[Rule], copies: int = 20, runs: int = 3) -> list[Rule]:
+    """Order rules by rejection rate per second of evaluation, measured on ``sample``.
 
-    seconds(F.lit(True))  # starts executors and compiles the plan's common part
-    idle, rows = seconds(F.lit(True))
+    Every rule is evaluated on ``copies`` of each row, and the fastest of ``runs`` counts, so that its work
+    stands out from the time any job takes. Rules that don't stand out count as equally cheap; those
+    that reject more go first, then those named first.
+    """
+    rows = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+
+    def evaluate(condition: Column) -> tuple[float, int]:
+        took = []
+        for _ in range(runs):
+            began = time.perf_counter()
+            rejected = rows.agg(F.count_if(condition)).first()[0]
+            took.append(time.perf_counter() - began)
+        return min(took), rejected
+
+    evaluate(F.col("_copy") > 0)  # starts executors and compiles the plan's common part
+    idle, _ = evaluate(F.col("_copy") > 0)
     gains = {}
     for rule in rules:
-        took, rejected = seconds(rule.rejects)
-        gains[rule.name] = (rejected / max(rows, 1)) / max(took - idle, 1e-3)
+        took, rejected = evaluate(rule.rejects)
+        gains[rule.name] = rejected / max(took - idle, idle / 2)
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
 
-def quality_cascade(measured: DataFrame, rules: list[Rule], sample_rows: int = 500) -> DataFrame:
-    """Add ``failed_rule`` (null for documents to keep) and ``kept``.
+def apply_rules(measured: DataFrame, ordered: list[Rule]) -> DataFrame:
+    """Add ``failed_rule``, the first rule that rejects a document, and ``kept``.
 
-    ``sample_rows`` bounds the first rows on which the rules are timed. Where several rules
-    reject a document, ``failed_rule`` is the one that the measured order met first.
+    A rule is evaluated only for documents that all rules before it keep.
     """
-    rows = measured.take(sample_rows)
-    ordered = rules
-    if rows:
-        ordered = order_rules(measured.sparkSession.createDataFrame(rows, measured.schema), rules)
     failed = F.lit(None).cast("string")
     for rule in reversed(ordered):
         failed = F.when(rule.rejects, F.lit(rule.name)).otherwise(failed)
@@ -162,6 +180,20 @@ def quality_cascade(measured: DataFrame, rules: list[Rule], sample_rows: int = 5
     return judged.withColumn("kept", F.col("failed_rule").isNull())
 
 
+def quality_cascade(measured: DataFrame, rules: list[Rule], sample_rows: int = 500,
+                    sample_chars: int = 10_000, text_col: str = "text") -> DataFrame:
+    """Judge documents by all rules, in the order that a sample suggests.
+
+    The rules are timed on the first ``sample_rows`` documents of at most ``sample_chars`` code
+    points. Where several rules reject a document, ``failed_rule`` is the one met first.
+    """
+    rows = measured.where(F.coalesce(F.length(text_col), F.lit(0)) <= sample_chars).take(sample_rows)
+    if rows:
+        sample = measured.sparkSession.createDataFrame(rows, measured.schema).coalesce(1)
+        rules = order_rules(materialize(sample, "rule-sample"), rules)
+    return apply_rules(measured, rules)
+
+
 def judge_documents(docs: DataFrame, sample_rows: int = 500) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for each document."""
     measured = measure_texts(docs.select("doc_id", "text"))

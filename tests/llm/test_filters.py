@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from shoplake.llm import decontamination, quality_rules, simhash, site_quality
 from shoplake.operators.components import component_roots
@@ -43,6 +44,39 @@ def test_cascade_keeps_the_same_documents_in_any_order(odd_docs):
     assert kept[0] == kept[1] == [(0,), (0,), (1,), (2,), (None,)]
 
 
+def test_rules_run_only_on_what_earlier_rules_keep(spark):
+    measured = spark.createDataFrame([(1, 5), (2, 50), (3, 500)], "doc_id long, n_words long")
+    fails = F.when(F.col("n_words") < 20, F.raise_error(F.lit("ran on a rejected document")).cast("boolean"))
+    judged = quality_rules.apply_rules(measured, [
+        quality_rules.Rule("few", F.col("n_words") < 20),
+        quality_rules.Rule("many", fails.otherwise(F.col("n_words") > 100))])
+    assert [tuple(r) for r in judged.select("doc_id", "failed_rule", "kept").orderBy("doc_id").collect()] == [
+        (1, "few", False), (2, None, True), (3, "many", False)]
+
+
+def test_measured_order_of_rules(spark):
+    rows = [(i, "some words, and more of them. " * 100) for i in range(300)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    slow = F.regexp_count("text", F.lit("(?:[a-z]+ )+[a-z]+x")) > 0
+    rejected = {"slow": slow | (F.col("doc_id") < 100), "cheap": F.col("doc_id") < 90, "rare": F.col("doc_id") < 3,
+                "common": F.col("doc_id") < 250}
+    rules = [quality_rules.Rule(name, rejects) for name, rejects in rejected.items()]
+    orders = {tuple(r.name for r in quality_rules.order_rules(sample, rules)) for _ in range(3)}
+    assert len(orders) == 1 and [name for name in orders.pop() if name != "slow"] == ["common", "cheap", "rare"]
+
+
+# Texts made up for the test, each with one fault.
+def test_text_rules(spark):
+    plain = " ".join(f"word{'abcdefghijklmnopqrstuvwxyz'[i % 26]}{'xyz'[i % 3]}" for i in range(60))
+    lines = [f"Line {a} tells about {b} and more" for a in "abcdef" for b in ("rain", "wind")]
+    texts = {None: plain, "capitals": plain.upper(), "cut_lines": "\n".join(f"{line}... " for line in lines),
+             "list_items": "\n".join(f" - {line}" for line in lines),
+             "no_letters": " ".join(str(i * 37) for i in range(80)) + " and a few words"}
+    docs = spark.createDataFrame([(name, text) for name, text in texts.items()], "doc_id string, text string")
+    judged = quality_rules.apply_rules(quality_rules.measure_texts(docs), quality_rules.production_rules())
+    assert {r.doc_id: r.failed_rule for r in judged.collect()} == {name: name for name in texts}
+
+
 def test_empty_tables(spark, odd_docs):
     empty = odd_docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
