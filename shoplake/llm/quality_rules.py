@@ -142,7 +142,7 @@ def production_rules(text_col: str = "text") -> list[Rule]:
     ]
 
 
-def order_rules(sample: DataFrame, rules: list[Rule], copies: int = 20, runs: int = 3) -> list[Rule]:
+def order_rules(sample: DataFrame, rules: list[Rule], copies: int = 10, runs: int = 3) -> list[Rule]:
     """Order rules by rejection rate per second of evaluation, measured on ``sample``.
 
     Every rule is evaluated on ``copies`` of each row, and the fastest of ``runs`` counts, so that its work
