@@ -6,6 +6,8 @@ and batch, so a key with a third of all rows leaves at most a row per day to a t
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +100,37 @@ def price_periods(snapshots: DataFrame) -> DataFrame:
         "competitor_price", "days_seen", change.cast("decimal(13,2)").alias("price_change"))
 
 
+def daily_ticket_backlog(tickets: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Tickets opened, closed and still pending at the end of each day from ``first`` to ``last``.
+
+    ``tickets`` has created_at and first_resolved_at. A ticket is closed when it is first resolved, not
+    before it was opened, and stays closed. Days before the first and after the last change have no
+    row; tickets from before ``first`` count as pending.
+    """
+    seconds = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("first_resolved_at")) / F.lit(1e6)
+    opened = F.to_date("created_at")
+    closed = F.when(F.col("first_resolved_at").isNotNull(), F.greatest(F.to_date("first_resolved_at"), opened))
+
+    def change(day: Column, opening: int, hours: Column) -> Column:
+        return F.struct(day.alias("ticket_day"), F.lit(opening).alias("opening"), hours.alias("hours"))
+
+    changes = tickets.where("created_at is not null").select(F.inline(F.array(
+        change(opened, 1, F.lit(None).cast("double")), change(closed, 0, seconds / 3600)))).where("ticket_day is not null")
+    # One row per day from here on, written as it is needed for the days and for their sums.
+    days = materialize(changes.groupBy("ticket_day").agg(
+        F.sum("opening").alias("tickets_opened"), F.sum(1 - F.col("opening")).alias("tickets_closed"),
+        F.avg("hours").alias("avg_resolution_hours")), "ticket-days")
+    shown = (days.agg(F.min("ticket_day").alias("from"), F.max("ticket_day").alias("to")).where("from is not null")
+             .select(F.greatest("from", F.lit(first)).alias("from"), F.least("to", F.lit(last)).alias("to"))
+             .where(F.col("from") <= F.col("to"))
+             .select(F.explode(F.sequence("from", "to")).alias("ticket_day"), F.lit(True).alias("shown")))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tickets_opened", "tickets_closed")]
+    every = days.join(shown, "ticket_day", "full").select("ticket_day", "shown", *counts, "avg_resolution_hours")
+    pending = F.sum(F.col("tickets_opened") - F.col("tickets_closed")).over(Window.orderBy("ticket_day"))
+    return every.withColumn("tickets_pending", pending).where("shown").select(
+        "ticket_day", "tickets_opened", "tickets_closed", "tickets_pending", "avg_resolution_hours")
+
+
 def credited_orders(orders: DataFrame, sends: DataFrame) -> DataFrame:
     """Each order with the mail its customer last clicked before it."""
     clicks = sends.where("clicked").select("customer_id", "send_id", "campaign_id", "click_date")

@@ -73,6 +73,11 @@ def ticket_current_state(spark: SparkSession, landing_dir: str) -> DataFrame:
     return A.ticket_current_state(distinct_records(records))
 
 
+def daily_ticket_backlog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Support tickets opened, closed and pending per day, for staffing the support team."""
+    return TL.daily_ticket_backlog(ticket_current_state(spark, landing_dir), *DEFAULT_CALENDAR)
+
+
 def category_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews, price position and stock movement per product category."""
     w = _load(spark, landing_dir)

@@ -103,6 +103,25 @@ QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC NULLS
                            source_file DESC, record_no DESC) = 1
 """)
 
+TICKET_BACKLOG_SQL = f"""
+WITH tickets AS (
+  SELECT CAST(created_at AS DATE) AS opened, created_at, first_resolved_at,
+         CASE WHEN first_resolved_at IS NOT NULL
+              THEN greatest(CAST(first_resolved_at AS DATE), CAST(created_at AS DATE)) END AS closed
+  FROM ({TICKET_STATES_SQL}) WHERE created_at IS NOT NULL),
+bounds AS (
+  SELECT greatest(min(opened), DATE '2023-01-01') AS a, least(greatest(max(opened), max(closed)), DATE '2025-12-31') AS b
+  FROM tickets HAVING count(*) > 0),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS ticket_day FROM bounds)
+SELECT ticket_day,
+       (SELECT count(*) FROM tickets WHERE opened = ticket_day) AS tickets_opened,
+       (SELECT count(*) FROM tickets WHERE closed = ticket_day) AS tickets_closed,
+       (SELECT count(*) FROM tickets WHERE opened <= ticket_day AND (closed IS NULL OR closed > ticket_day)) AS tickets_pending,
+       (SELECT avg(epoch_us(first_resolved_at) - epoch_us(created_at)) / 3.6e9 FROM tickets
+        WHERE closed = ticket_day) AS avg_resolution_hours
+FROM days
+"""
+
 CATEGORY_SCORECARD_SQL = _with(f"""
 , catalog AS (
   SELECT product_id, nullif(lower({_strip('category')}), '') AS category FROM product_catalog
@@ -129,6 +148,7 @@ TIMELINE_SQL = {
     "monthly_sales_in_dollars": MONTHLY_DOLLAR_SALES_SQL,
     "customer_cohort_retention": COHORT_RETENTION_SQL,
     "ticket_current_state": TICKET_STATES_SQL,
+    "daily_ticket_backlog": TICKET_BACKLOG_SQL,
     "category_scorecard": CATEGORY_SCORECARD_SQL,
     "competitor_price_periods": PRICE_PERIODS_SQL,
 }

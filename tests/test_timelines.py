@@ -146,3 +146,17 @@ def test_period_without_orders(spark):
     found = {r.period_end.day: (r.orders, r.payers_estimate) for r in
              E.payers_by_period(summaries, [7], dt.date(2023, 1, 1), dt.date(2025, 12, 31)).collect()}
     assert found == {d: (1, 1) if d in (1, 12) or 6 <= d <= 8 else (0, 0) if d > 8 else (2, 1) for d in range(1, 13)}
+
+
+def test_ticket_backlog_by_day(spark):
+    tickets = spark.createDataFrame([
+        (day("2022-12-30"), None), (day("2022-12-30"), day("2023-01-03T12:00:00")),  # from before the first day
+        (day("2023-01-02T10:00:00"), day("2023-01-02T16:00:00")),
+        (day("2023-01-03T18:00:00"), day("2023-01-01T18:00:00")),  # resolved before it was opened
+        (day("2023-01-05"), None), (None, day("2023-01-04"))], "created_at timestamp_ntz, first_resolved_at timestamp_ntz")
+    first, last = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
+    found = TL.daily_ticket_backlog(tickets, first, last).orderBy("ticket_day").collect()
+    assert [(r.ticket_day.day, *r[1:]) for r in found] == [
+        (1, 0, 0, 2, None), (2, 1, 1, 2, 6.0), (3, 1, 2, 1, (108 - 48) / 2), (4, 0, 0, 1, None), (5, 1, 0, 2, None)]
+    assert TL.daily_ticket_backlog(tickets.limit(0), first, last).count() == 0
+    assert TL.daily_ticket_backlog(tickets, dt.date(2024, 1, 1), dt.date(2024, 2, 1)).count() == 0
