@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import pairs_within
 from shoplake.operators.records import LANDING_ORDER
 from shoplake.session import materialize
 
@@ -339,3 +340,26 @@ def category_scorecard(products: DataFrame, catalog: DataFrame, reviews: DataFra
         F.try_divide(F.sum("rated"), F.sum("ratings")).alias("avg_rating"),
         F.try_divide(F.sum("gap"), F.sum("gaps")).alias("avg_price_gap"),
         total("moved").alias("net_stock_change"))
+
+
+def products_reviewed_together(reviews: DataFrame, suggestions: int = 10, hot_rows: int = 10_000) -> DataFrame:
+    """For each product, the other products that most of its reviewers reviewed as well.
+
+    A customer counts once per product. Ties go to the smaller product id.
+    """
+    reviewed = materialize(reviews.where("product_id is not null and customer_id is not null")
+                           .select("customer_id", "product_id").distinct(), "reviewed-products")
+    common = (pairs_within(reviewed, "customer_id", "product_id", hot_rows=hot_rows)
+              .groupBy(F.col("a.product_id").alias("one"), F.col("b.product_id").alias("two"))
+              .agg(F.count(F.lit(1)).alias("common_customers")))
+    # Each pair is counted once and suggested both ways.
+    ways = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
+                     for a, b in (("one", "two"), ("two", "one"))])
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(
+        F.desc("common_customers"), "other_product_id"))
+    best = (common.select("common_customers", F.inline(ways)).withColumn("suggestion_rank", rank)
+            .where(F.col("suggestion_rank") <= suggestions))
+    reviewers = reviewed.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    return best.join(reviewers, "product_id").select(
+        "product_id", "suggestion_rank", "other_product_id", "common_customers",
+        (F.col("common_customers") / F.col("reviewers")).alias("share"))

@@ -20,7 +20,7 @@ of such a key lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
@@ -72,3 +72,25 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     unkeyed = facts.where(~has_key).select(
         *facts.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
     return joined.unionByName(unkeyed)
+
+
+def pairs_within(rows: DataFrame, group: str, member: str, wanted: Column | None = None,
+                 hot_rows: int = 10_000) -> DataFrame:
+    """Pairs of rows of one group as ``a`` and ``b``, where ``a`` has the smaller ``member``.
+
+    ``wanted`` is a further condition on both. A group of more than ``hot_rows`` rows is cut into
+    blocks of about that size, and every two blocks meet in a place of their own, so no task has to
+    pair a whole large group.
+    """
+    hot = hot_keys(rows, [group], hot_rows).select(
+        group, F.ceil(F.col("_rows") / hot_rows).cast("int").alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    # A row goes to its own block's place with each other block.
+    spread = rows.join(hot, group, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(member), blocks).cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
+    together = [F.col(f"a.{group}") == F.col(f"b.{group}"), F.col("a._own") == F.col("b._other"),
+                F.col("a._other") == F.col("b._own"), F.col(f"a.{member}") < F.col(f"b.{member}")]
+    if wanted is not None:
+        together.append(wanted)
+    return spread.alias("a").join(spread.alias("b"), together)

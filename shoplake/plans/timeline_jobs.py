@@ -78,6 +78,11 @@ def daily_ticket_backlog(spark: SparkSession, landing_dir: str) -> DataFrame:
     return TL.daily_ticket_backlog(ticket_current_state(spark, landing_dir), *DEFAULT_CALENDAR)
 
 
+def products_reviewed_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Suggestions for each product's page: what its reviewers reviewed as well."""
+    return A.products_reviewed_together(_load(spark, landing_dir).reviews_unkeyed.table)
+
+
 def category_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews, price position and stock movement per product category."""
     w = _load(spark, landing_dir)

@@ -122,6 +122,16 @@ SELECT ticket_day,
 FROM days
 """
 
+REVIEWED_TOGETHER_SQL = _with("""
+, seen AS (SELECT DISTINCT customer_id, product_id FROM rev_first WHERE product_id IS NOT NULL),
+common AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS n
+           FROM seen a JOIN seen b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, other_product_id) AS suggestion_rank,
+       other_product_id, n AS common_customers,
+       n / (SELECT count(*) FROM seen WHERE seen.product_id = common.product_id) AS share
+FROM common QUALIFY suggestion_rank <= 10
+""")
+
 CATEGORY_SCORECARD_SQL = _with(f"""
 , catalog AS (
   SELECT product_id, nullif(lower({_strip('category')}), '') AS category FROM product_catalog
@@ -149,6 +159,7 @@ TIMELINE_SQL = {
     "customer_cohort_retention": COHORT_RETENTION_SQL,
     "ticket_current_state": TICKET_STATES_SQL,
     "daily_ticket_backlog": TICKET_BACKLOG_SQL,
+    "products_reviewed_together": REVIEWED_TOGETHER_SQL,
     "category_scorecard": CATEGORY_SCORECARD_SQL,
     "competitor_price_periods": PRICE_PERIODS_SQL,
 }

@@ -1,9 +1,10 @@
-"""Misspelt duplicates against a comparison of all pairs."""
+"""Pairs within groups: misspelt duplicates and products reviewed together, against all pairs."""
 
 import random
 
 import pytest
 
+from shoplake.operators.analytics import products_reviewed_together
 from shoplake.operators.lookalikes import misspelt_customers
 
 
@@ -57,3 +58,16 @@ def test_same_pairs_as_comparing_all(spark, hot_rows):
     expected = all_pairs(customers)
     assert len(expected) > 100 and {("short", "short too", 0, 0), ("accent", "no accent", 1, 0)} <= expected
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 3])
+def test_products_reviewed_together(spark, hot_rows):
+    # One busy customer reviewed all of p0 to p12.
+    rows = [("busy", f"p{i}") for i in range(13)] + [("x", "p2"), ("x", "p1"), ("x", "p1"), ("y", "p2"), ("y", "p1"),
+                                                     ("z", "p1"), ("z", "p9"), ("z", None), (None, "p1"), ("w", "alone")]
+    found = products_reviewed_together(spark.createDataFrame(rows, "customer_id string, product_id string"),
+                                       hot_rows=hot_rows).collect()
+    of_p1 = sorted(tuple(r[1:]) for r in found if r.product_id == "p1")
+    assert of_p1 == [(1, "p2", 3, 0.75), (2, "p9", 2, 0.5)] + [
+        (i + 3, p, 1, 0.25) for i, p in enumerate(["p0", "p10", "p11", "p12", "p3", "p4", "p5", "p6"])]
+    assert len(found) == 130 and "alone" not in {r.product_id for r in found}
