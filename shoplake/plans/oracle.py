@@ -665,12 +665,13 @@ SELECT CAST(order_date AS DATE) AS order_day, CAST(sum(total_amount) AS DECIMAL(
 FROM orders WHERE order_date IS NOT NULL GROUP BY 1
 """)
 STREAMED_CUSTOMERS_SQL = _with(f"SELECT {CUSTOMER_COLS} FROM customers")
-STREAMED_STOCK_LEVELS_SQL = _with("""
+STREAMED_STOCK_LEVELS_SQL = _with(f"""
+, moved AS (SELECT * FROM inv_class WHERE adjustment_id IS NOT NULL {_FIRST.format(k='adjustment_id')})
 SELECT product_id, warehouse, CAST(sum(quantity_change) AS BIGINT) AS net_change,
        count(*) AS movements,
        arg_max(new_stock, (adjustment_date, adjustment_id))
          FILTER (WHERE adjustment_date IS NOT NULL) AS last_stock
-FROM inventory GROUP BY product_id, warehouse
+FROM moved GROUP BY product_id, warehouse
 """)
 
 ORACLE_SQL: dict[str, str] = {
