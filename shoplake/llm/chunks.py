@@ -17,16 +17,19 @@ SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
 class ChunkCache(dict):
-    """Results per chunk, emptied when ``max_chunks`` is reached; long chunks are not kept."""
+    """Results per chunk; at most ``max_chunks``, those used lately. Long chunks are not kept."""
 
     def __init__(self, compute, max_chunks: int = 800_000, max_chars: int = 100):
         super().__init__()
         self.compute, self.max_chunks, self.max_chars = compute, max_chunks, max_chars
+        #: Results that were not used since this half of the cache was last filled.
+        self.older = {}
 
     def __missing__(self, chunk):
-        value = self.compute(chunk)
+        value = self.older.pop(chunk) if chunk in self.older else self.compute(chunk)
         if len(chunk) <= self.max_chars:
-            if len(self) >= self.max_chunks:
+            if len(self) >= self.max_chunks // 2:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = value
         return value

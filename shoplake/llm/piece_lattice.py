@@ -9,13 +9,12 @@ is exact, so complete paths appear in order, best first.
 A BPE model ranks its pieces instead of giving them probabilities, and cuts words by
 merging in that order. Ranks follow frequency, so Zipf's law turns them into
 probabilities. The best way is then the model's own for nearly all words of ordinary
-prose. Where it is not, the model's way still comes first, since that is what language
-models with this vocabulary have learnt from. The others follow by how much less likely
-they are; likelier ones count as equal, the first in the text before later ones.
+prose. The model's way always comes first, since that is what language models with this
+vocabulary have learnt from. The likeliest other ways of the whole text follow in order
+of their exact scores, those that score higher than the model's included.
 
-No piece joins a word to the space after it, so words are searched one by one and
-remembered, and the n best ways for a text combine those of its words. Once enough
-words can be cut otherwise without loss, no later word can matter.
+No piece joins a word to the space after it, so each word is searched by itself and
+remembered, and the n best ways for a text combine those of all its words.
 Characters without a piece are written as their UTF-8 bytes.
 
 Defined results: a null or empty text has no pieces and score 0; repeated rows
@@ -26,11 +25,13 @@ the text back, except that a text's own U+2581 becomes a space.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from itertools import accumulate
 from math import log
-from operator import add, itemgetter
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,10 @@ LETTER = re.compile(f"[{LATIN}]")
 LETTERS_APART = re.compile(f"{SPACE}*(?:[{LATIN}]+|[^{LATIN}{SPACE}]+)|{SPACE}+")
 
 
-#: (own ids, others): the number of ids that the model makes of a word, and other ways as (loss, ids).
-Word = tuple[int, tuple[tuple[float, tuple[int, ...]], ...]]
+#: (own, gain, gap, ways) of a word, ids as 32-bit integers: how the model cuts it, how much higher the
+#: best way scores than that and than the next best one, and the best ways in order. A plain tuple costs
+#: the garbage collector nothing, however many are remembered.
+Word = tuple[bytes, float, float, tuple[bytes, ...]]
 
 
 def log_probability(rank: float) -> float:
@@ -72,6 +75,17 @@ def with_changes(ids: list[int], changes: list[Change]) -> list[int]:
     return ids
 
 
+ID_BYTES = 4
+
+
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def unpacked(ids: bytes) -> list[int]:
+    return array("i", ids).tolist()
+
+
 class PieceLattice:
     """Encodes and decodes with the pieces of a SentencePiece BPE model."""
 
@@ -89,50 +103,59 @@ class PieceLattice:
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.byte_score = log_probability(model.vocab_size()) - 1
         self.score_of = dict.fromkeys(self.byte_ids.values(), self.byte_score) | dict(self.pieces.values())
-        self.longest = max(map(len, self.pieces))
-        self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        #: Pieces, and None for texts that only begin one.
+        self.begins = {piece[:end]: None for piece in self.pieces for end in range(1, len(piece))} | self.pieces
+        joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
         mixed = any(bool(LETTER.match(a)) != bool(LETTER.match(b))
-                    for a, b in self.joined if SPACE not in (a, b))
-        self.words = (WORD if mixed else LETTERS_APART).finditer
-        self.chunks = ChunkCache(self._ways_of_chunk, max_chunks=400_000)
+                    for a, b in joined if SPACE not in (a, b))
+        self.word = WORD if mixed else LETTERS_APART
+        self.words = self.word.finditer
+        self.chunks = ChunkCache(self._ways_of_word, max_chunks=250_000)
 
     def paths(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best (score, ids) of a text, without splitting it into words."""
-        piece_of, longest = self.pieces.get, self.longest
-        arcs, best = [()], [0.0]
-        for end in range(1, len(text) + 1):
-            found, top = [], float("-inf")
-            for start in range(end - longest if end > longest else 0, end):
-                if piece := piece_of(text[start:end]):
+        begins, size, lowest = self.begins.get, len(text), float("-inf")
+        # Per position: the arcs that end there, the best of them and its score from the start.
+        arcs, first, best = [[] for _ in range(size + 1)], [None] * (size + 1), [lowest] * (size + 1)
+        best[0] = 0.0
+        for start in range(size):
+            score = best[start]
+            if text[start] not in self.pieces:
+                ids = [self.byte_ids[b] for b in text[start].encode()]
+                arc = start, ids, self.byte_score * len(ids)
+                arcs[start + 1].append(arc)
+                if score + arc[2] > best[start + 1]:
+                    best[start + 1], first[start + 1] = score + arc[2], arc
+            for end in range(start + 1, size + 1):
+                if piece := begins(text[start:end], ""):
                     i, gain = piece
-                    found.append((start, i, gain))
-                    if (score := best[start] + gain) > top:
-                        top = score
-            if text[end - 1] not in self.pieces:
-                ids = [self.byte_ids[b] for b in text[end - 1].encode()]
-                gain = self.byte_score * len(ids)
-                found.append((end - 1, ids, gain))
-                top = max(top, best[end - 1] + gain)
-            arcs.append(found)
-            best.append(top)
+                    arcs[end].append(arc := (start, i, gain))
+                    if (gain := gain + score) > best[end]:
+                        best[end], first[end] = gain, arc
+                elif piece is not None:
+                    break
         # Every entry stands for one complete way with its exact score. Of equal ones the oldest
         # goes first.
-        queue, ways, made = [(-best[-1], 0, len(text), 0.0, None)], [], 0
+        queue, ways, made = [(-best[-1], 0, size, 0.0, None)], [], 0
         while queue and len(ways) < n:
             _, _, at, score, path = heappop(queue)
-            if at == 0:
-                ids = []
-                while path:
-                    piece, path = path
-                    ids += piece if isinstance(piece, list) else (piece,)
-                ways.append((score, ids))
-                continue
-            for start, piece, gain in arcs[at]:
-                made += 1
-                gain += score
-                heappush(queue, (-gain - best[start], made, start, gain, (piece, path)))
-            if len(queue) > 1000 + n:
-                queue = nsmallest(n - len(ways), queue)
+            while at:
+                # The best arc keeps the way's score, so it is followed at once; the others wait.
+                for arc in arcs[at]:
+                    if arc is not first[at]:
+                        start, piece, gain = arc
+                        made += 1
+                        gain += score
+                        heappush(queue, (-gain - best[start], made, start, gain, (piece, path)))
+                at, piece, gain = first[at]
+                score, path = score + gain, (piece, path)
+                if len(queue) > 1000 + n:
+                    queue = nsmallest(n - len(ways), queue)
+            ids = []
+            while path:
+                piece, path = path
+                ids += piece if isinstance(piece, list) else (piece,)
+            ways.append((score, ids))
         return ways
 
     def own_ids(self, chunk: str) -> list[int]:
@@ -148,44 +171,48 @@ class PieceLattice:
     def score(self, ids: list[int]) -> float:
         return sum(map(self.score_of.__getitem__, ids))
 
-    def _ways_of_chunk(self, chunk: str) -> Word:
-        own = self.own_ids(chunk)
-        # Where no piece holds two neighbouring characters, every way cuts between them.
-        cuts = [i for i, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
-        if cuts:
-            parts = [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
-            return len(own), tuple((loss, tuple(with_changes(own, changes)))
-                                   for loss, changes in self._next_ways(parts))
-        score = self.score(own)
-        return len(own), tuple((max(0.0, score - other), tuple(ids))
-                               for other, ids in self.paths(chunk, self.n_best) if ids != own)[:self.n_best - 1]
+    def _ways_of_word(self, word: str) -> Word:
+        own, found = self.own_ids(word), self.paths(word, self.n_best)
+        best = found[0][0]
+        gain = max(0.0, best - next((score for score, ids in found if ids == own), self.score(own)))
+        gap = best - found[1][0] if len(found) > 1 else float("inf")
+        ways = [packed(ids) for _, ids in found]
+        own = packed(own)
+        if not gain:  # of equal ways, the model's own goes first
+            ways = [own, *(way for way in ways if way != own)][:self.n_best]
+        return own, gain, gap, tuple(ways)
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[float, list[Change]]]]:
-        """Ids of the first way, and the next ones as (loss of score, changes to the first way)."""
+        """Ids of the model's way, and the best others as (loss of score, changes to the model's way)."""
         if not text:
             return [], []
-        words = (word[0] for word in self.words(self.model.normalize(text))) if self.n_best > 1 else ()
-        return self.model.encode(text), self._next_ways(words)
+        words = map(self.chunks.__getitem__, self.word.findall(self.model.normalize(text)))
+        own, gains, gaps, ways = zip(*words)
+        return unpacked(b"".join(own)), self._other_ways(own, gains, gaps, ways) if self.n_best > 1 else []
 
-    def _next_ways(self, words: Iterable[str]) -> list[tuple[float, list[Change]]]:
-        """The next best ways of a text from those of its words.
+    def _other_ways(self, own: tuple[bytes, ...], gains: tuple[float, ...], gaps: tuple[float, ...],
+                    ways: tuple[tuple[bytes, ...], ...]) -> list[tuple[float, list[Change]]]:
+        """The best ways of a text but the model's own, from those of its words.
 
-        As many words as ways are wanted can matter: those where another way loses least.
+        The best way takes every word's best. The next ones differ from it in few words: as many as
+        ways are wanted can matter, those whose second way loses least.
         """
-        wanted, start, free, found = self.n_best - 1, 0, 0, []
-        for word in words:
-            length, others = self.chunks[word]
-            if others:
-                found.append((others[0][0], start, length, others))
-                if not others[0][0] and (free := free + 1) == wanted:
-                    break
-            start += length
-        ways = [(0.0, [])]
-        for _, start, length, others in nsmallest(wanted, found, key=itemgetter(0)):
-            ways += [(loss + more, sorted([*changes, (start, length, list(ids))]))
-                     for loss, changes in ways for more, ids in others]
-            ways = [ways[0], *nsmallest(wanted, ways[1:], key=itemgetter(0))]
-        return ways[1:]
+        # (loss against the best way, {place of a word: which of its ways})
+        found = [(0.0, {})]
+        for place in nsmallest(self.n_best - 1, range(len(gaps)), key=gaps.__getitem__):
+            scores = [self.score(unpacked(ids)) for ids in ways[place]]
+            found = nsmallest(self.n_best, [
+                (loss + max(0.0, scores[0] - score), chosen | {place: which} if which else chosen)
+                for loss, chosen in found for which, score in enumerate(scores)], key=itemgetter(0))
+        starts = list(accumulate(map(len, own), initial=0))
+        best = {place: 0 for place, gain in enumerate(gains) if gain}
+        gain, others = sum(gains), []
+        for loss, chosen in found:
+            changes = [(starts[place] // ID_BYTES, len(own[place]) // ID_BYTES, unpacked(ways[place][which]))
+                       for place, which in sorted((best | chosen).items()) if ways[place][which] != own[place]]
+            if changes:
+                others.append((loss - gain, changes))
+        return others[:self.n_best - 1]
 
     def decode(self, ids) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids)).decode()
@@ -215,7 +242,8 @@ def segment_documents(docs: DataFrame, model_path: str, n_best: int = 2) -> Data
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(file_name, n_best)
-        for batch in batches:
+        # Few documents at a time, as the changes of all their words take far more memory than the texts.
+        for batch in (batch.slice(at, 200) for batch in batches for at in range(0, batch.num_rows, 200)):
             rows = []
             for doc_id, text in rows_of([batch]):
                 text = text or ""

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from shoplake.llm import (
     block_lstm, page_text, personal_data, piece_lattice, secret_scan, token_counts, token_files)
+from shoplake.llm.chunks import ChunkCache
 from shoplake.session import new_run_folder
 from tests.llm.conftest import ODD_TEXTS, PROSE
 
@@ -86,6 +87,31 @@ def test_n_best_ways_against_all_ways(lattice):
             assert np.allclose([loss for loss, _ in others], lost)
 
 
+@pytest.mark.parametrize("n_best", [2, 4])
+def test_other_ways_are_the_likeliest_of_all(lattice, n_best):
+    """Also where the first words can be cut otherwise without loss, and where the model's way isn't the best."""
+    lattice, rng = piece_lattice.PieceLattice(lattice.model, n_best), random.Random(2)
+    better = 0
+    for _ in range(60):
+        text = " ".join("".join(rng.choices("theandr", k=rng.randint(1, 4))) for _ in range(3))
+        own, others = lattice.encode(text)
+        ways = sorted((-score, ids) for score, ids in every_way(lattice, lattice.model.normalize(text)) if ids != own)
+        assert np.allclose([loss for loss, _ in others], [lattice.score(own) + way[0] for way in ways[:n_best - 1]])
+        for loss, changes in others:
+            assert np.isclose(loss, lattice.score(own) - lattice.score(piece_lattice.with_changes(own, changes)))
+        better += others[0][0] < 0
+    assert 0 < better < 60
+
+
+def test_cache_keeps_what_was_used_lately():
+    computed = []
+    cache = ChunkCache(lambda chunk: computed.append(chunk) or len(chunk), max_chunks=10)
+    for i in range(100):
+        assert cache["often"] == 5 and cache[f"{i}"] == len(f"{i}")
+        assert len(cache) + len(cache.older) <= 10
+    assert computed.count("often") == 1
+
+
 def test_best_way_is_mostly_the_models_own(lattice):
     """Both cut at least 95 in 100 words of plain English alike."""
     words = [word[0] for word in lattice.words(lattice.model.normalize(ENGLISH))]
