@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators.analytics import products_reviewed_together
+from shoplake.operators.joins import pairs_within
 from shoplake.operators.lookalikes import misspelt_customers
 
 
@@ -71,3 +73,10 @@ def test_products_reviewed_together(spark, hot_rows):
     assert of_p1 == [(1, "p2", 3, 0.75), (2, "p9", 2, 0.5)] + [
         (i + 3, p, 1, 0.25) for i, p in enumerate(["p0", "p10", "p11", "p12", "p3", "p4", "p5", "p6"])]
     assert len(found) == 130 and "alone" not in {r.product_id for r in found}
+
+
+def test_pairs_of_few_rows_are_made_by_all_tasks(spark):
+    rows = spark.range(2000).select("id", (F.col("id") % 100).alias("shelf"))
+    pairs = pairs_within(rows, "shelf", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(pairs) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(row["count"] for row in pairs) == 100 * 20 * 19 // 2
