@@ -1,12 +1,14 @@
 """Load rules on small hand-built landing rows (all names and mails are made up)."""
 
 import datetime as dt
+from functools import partial
 
 
 from shoplake.operators import loads as LD
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.keys import rank_keys
 from shoplake.operators.quality import not_in
+from shoplake.session import materialize
 from tests.landing_rows import landing_df
 
 FEB = dt.datetime(2024, 2, 1, 2, 0)
@@ -173,3 +175,17 @@ def test_later_load_matches_payers_of_earlier_customers(spark):
     # the shared mail goes to the lowest existing key among earlier customers (C2 before C4)
     assert owners == {"T1": "C9", "T2": "C2", "T3": "C1"}
     assert quarantine.count() == 0
+
+
+def test_a_staged_load_matches_customers_once(spark):
+    customers = spark.createDataFrame([("C1", 1)], "customer_id string, customer_pk long")
+    rows = [{"customer_id": "C1"}, {"customer_id": "C2"}, {"customer_id": None}]
+    stage = partial(materialize, purpose="cleaned")
+    for table, key, load in (("customer_reviews", "review_id", LD.load_reviews),
+                             ("support_tickets", "ticket_id", LD.load_support_tickets),
+                             ("email_sends", "send_id", LD.load_marketing_sends)):
+        raw = landing_df(spark, table, [row | {key: f"K{i}"} for i, row in enumerate(rows)])
+        loaded = load(raw, customers, stage=stage)
+        assert "Join" not in loaded.rejects._jdf.queryExecution().optimizedPlan().toString()
+        assert {r["natural_key"] for r in loaded.rejects.collect()} == {"K1", "K2"}
+        assert [r[key] for r in loaded.table.collect()] == ["K0"]
