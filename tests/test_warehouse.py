@@ -28,6 +28,18 @@ def test_resumed_run_equals_uninterrupted(spark, sample):
     assert all(r["differing_rows"] == 0 for r in rows), rows
 
 
+def test_compared_runs_count_every_new_changed_and_repeated_row(spark):
+    columns = "key string, value int"
+    before = spark.createDataFrame([("same", 1), ("changed", 1), ("twice", 1), ("gone", 1), ("empty", None)], columns)
+    after = spark.createDataFrame([("same", 1), ("changed", 2), ("twice", 1), ("twice", 1), ("empty", None),
+                                   ("new", 1), ("new", 2), (None, 3)], columns)
+    found = WJ.changes_between("made_up", before, after, "key").first()
+    assert (found["rows_added"], found["rows_changed"]) == (3, 2)
+    # Both rows of "changed", the second "twice", "gone", both of "new" and the one without a key.
+    assert WJ.differing_rows("made_up", before, after).first()["differing_rows"] == 7
+    assert WJ.differing_rows("made_up", before, before).first()["differing_rows"] == 0
+
+
 def test_failed_entities_do_not_stop_the_others_and_can_be_resumed(spark, sample, run, monkeypatch):
     warehouse = new_run_folder(spark, "warehouse")
 
