@@ -75,7 +75,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
         for col, parent, parent_col in spec.references:
             child = (tables[name].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
                      .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
-            keys = tables[parent].select(F.col(parent_col).alias("_k")).distinct()
+            keys = tables[parent].select(F.col(parent_col).alias("_k"))
             missing = child.join(keys, "_k", "left_anti")
             parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations")).select(
                 F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "violations"))
