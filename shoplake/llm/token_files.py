@@ -17,11 +17,12 @@ table gives an empty token table.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplake.llm.chunks import WORD, ChunkCache
+from shoplake.llm.chunks import ChunkCache
 from shoplake.llm.token_counts import byte_symbols
 
 END_ID = 1
@@ -44,34 +45,45 @@ WRITE_OPTIONS = {
 }
 
 
+#: Control characters that Python splits a text at, though they are no white space.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+
+
 class WordEncoder:
     """Ids of texts as little-endian 32-bit integers, remembered by word.
 
     For byte-level tokenizers that compose (NFC) and lower-case a text, drop its white space and
-    split letters from signs. Plain words then go to the tokenizer's model without those steps.
+    split letters from signs. Texts are composed and lower-cased as a whole, so that a word is
+    remembered once however it is written, and plain words go to the tokenizer's model directly.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.symbols = tokenizer, tokenizer.model, byte_symbols()
-        self.cache = ChunkCache(self._encode)
-
-    def _encode(self, word: str) -> bytes:
-        # Sentence ends and capitals share the ids of the plain word.
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.cache = ChunkCache(self._encode_word)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        if word.isalpha():
+            # Printable ASCII stands for itself.
+            symbols = word if word.isascii() else "".join(map(self.symbols.__getitem__, word.encode()))
+            return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+        # Sentence ends share the ids of the plain word.
         core = word.rstrip(".,;:!?")
-        if core != word and core[-1:].lower().isalnum() and is_normalized("NFC", core):
+        if core != word and core[-1:].isalnum():
             return self.cache[core] + self.cache[word[len(core):]]
-        lower = word.lower()
-        # A capital sigma becomes another letter at the end of a word.
-        if word.isalpha() and lower.isalpha() and "Σ" not in word and is_normalized("NFC", word):
-            if lower != word:
-                return self.cache[lower]
-            ids = [t.id for t in self.model.tokenize("".join([self.symbols[b] for b in word.encode()]))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        return self._encode_whole(word)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.cache.__getitem__, WORD.findall(text)))
+        # A capital sigma would become another letter at the end of a word.
+        plain = normalize("NFC", text).replace("Σ", "σ").lower()
+        # Small letters may compose where capitals do not, and special strings count as they are written.
+        if (not is_normalized("NFC", plain) or SEPARATORS.search(plain)
+                or any(token in plain for token in self.special)):
+            return self._encode_whole(text)
+        return b"".join(map(self.cache.__getitem__, plain.split()))
 
 
 @lru_cache(maxsize=2)

@@ -48,6 +48,16 @@ def test_token_files_round_trip(spark, odd_docs, tokenizer_dir):
     assert "ids" not in plan
 
 
+def test_a_word_is_remembered_once_however_it_is_written(tokenizer_dir):
+    library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    encoder = token_files.WordEncoder(library)
+    # The last h has a line below, which only the small letter joins with.
+    for text in ("Harbour HARBOUR harbour", "ΟΔΟΣ οδοσ", "H\u0331", "a\x1cb", "<|ENDOFTEXT|> <|endoftext|>"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+    assert set(encoder.cache) == {"harbour", "οδοσ"}
+
+
 #: Plain English, unlike the made-up texts of the samples.
 ENGLISH = (PROSE + " Engineers who build distributed systems learn early that every machine fails in the end. "
            "They keep several copies of each record, compare them from time to time, and repair whatever "
