@@ -8,7 +8,8 @@
   predicted rating distribution, which minimises the expected absolute error.
 
 Rows are split by the last digit of their id: 0 to 7 train, 8 and 9 test.
-Training and scoring are distributed Spark ML jobs; nothing is collected.
+Training and scoring are distributed Spark ML jobs; nothing is collected. They read the rows
+many times over, so these are written once first.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup_join
+from shoplake.session import materialize
 
 TRAIN_DIGITS = [str(d) for d in range(8)]
 
@@ -37,14 +39,15 @@ def _is_test(id_col: str):
 def send_conversion_model(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
     """send_id, converted and p_convert for the held-out sends."""
     channels = campaigns.select("campaign_id", "channel")
+    sends = materialize(sends.select("send_id", "campaign_id", "converted", "opened", "clicked", "bounced"), "sends")
     rows = lookup_join(sends.where(F.col("converted").isNotNull()), channels, "campaign_id",
                        "left")
-    data = rows.select(
+    data = materialize(rows.select(
         "send_id", "converted",
         F.col("converted").cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit(False)).cast("double").alias(f"f_{c}")
           for c in ("opened", "clicked", "bounced")],
-        F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"))
+        F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel")), "sends-to-learn")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_ix"], outputCols=["channel_vec"], handleInvalid="keep"),
@@ -62,9 +65,9 @@ def review_rating_model(reviews: DataFrame) -> DataFrame:
     """review_id, rating and predicted_rating (1 to 5) for the held-out reviews."""
     text = F.lower(F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")),
                                F.coalesce(F.col("comment"), F.lit(""))))
-    data = reviews.where(F.col("rating").isNotNull()).select(
+    data = materialize(reviews.where(F.col("rating").isNotNull()).select(
         "review_id", "rating", text.alias("text"),
-        (F.col("rating").cast("int") - 1).cast("double").alias("label"))
+        (F.col("rating").cast("int") - 1).cast("double").alias("label")), "reviews-to-learn")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),

@@ -4,8 +4,10 @@ and models against their held-out quality bars. Names, mails and phones are made
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import models as M
 from shoplake.operators.identity import identity_clusters
 from shoplake.plans import queries as Q
 from tests.landing_rows import landing_df
@@ -145,6 +147,28 @@ def test_send_conversion_model_quality(spark, data_dir):
     assert logloss(p) < logloss(np.full_like(p, rate))
 
 
+@pytest.mark.parametrize("name", ["sends", "reviews"])
+def test_models_compute_their_rows_once(spark, name):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    ids = spark.range(100).select(counted(F.col("id").cast("string")).alias("id"), (F.col("id") % 3 == 0).alias("yes"))
+    if name == "sends":
+        M.send_conversion_model(
+            ids.select(F.col("id").alias("send_id"), F.lit("c").alias("campaign_id"),
+                       *[F.col("yes").alias(c) for c in ("converted", "opened", "clicked", "bounced")]),
+            spark.createDataFrame([("c", "mail")], "campaign_id string, channel string")).collect()
+    else:
+        M.review_rating_model(ids.select(
+            F.col("id").alias("review_id"), F.when(F.col("yes"), 1).otherwise(5).alias("rating"),
+            F.when(F.col("yes"), "bad").otherwise("good").alias("title"), F.lit("as told").alias("comment"))).collect()
+    assert computed.value == 100
+
+
 def test_review_rating_model_quality(spark, data_dir):
     landing = f"{data_dir}/sf0.01"
     pdf = Q.review_rating_model(spark, landing).toPandas()
