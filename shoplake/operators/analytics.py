@@ -342,23 +342,56 @@ def category_scorecard(products: DataFrame, catalog: DataFrame, reviews: DataFra
         total("moved").alias("net_stock_change"))
 
 
-def products_reviewed_together(reviews: DataFrame, suggestions: int = 10, hot_rows: int = 10_000) -> DataFrame:
+def _first_per(group: str, order: list, n: int, rows: DataFrame) -> DataFrame:
+    """The first ``n`` rows of each ``group``, with their place in it as ``suggestion_rank``."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("suggestion_rank", place).where(F.col("suggestion_rank") <= n)
+
+
+def products_reviewed_together(reviews: DataFrame, suggestions: int = 10, hot_rows: int = 10_000,
+                               busiest: int = 8) -> DataFrame:
     """For each product, the other products that most of its reviewers reviewed as well.
 
     A customer counts once per product. Ties go to the smaller product id.
+
+    The pairs of a customer's products grow with their square, so those of the ``busiest`` customers
+    are not made. Products with the same busy reviewers have as many of them in common with any other
+    product. The pairs that only busy customers make are therefore ranked per such class of products,
+    and the first few are all that any product of the class can need.
     """
     reviewed = materialize(reviews.where("product_id is not null and customer_id is not null")
                            .select("customer_id", "product_id").distinct(), "reviewed-products")
-    common = (pairs_within(reviewed, "customer_id", "product_id", hot_rows=hot_rows)
+    busy = F.broadcast(reviewed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))
+                       .orderBy(F.desc("products"), "customer_id").limit(busiest).select("customer_id"))
+    common = (pairs_within(reviewed.join(busy, "customer_id", "left_anti"), "customer_id", "product_id",
+                           hot_rows=hot_rows)
               .groupBy(F.col("a.product_id").alias("one"), F.col("b.product_id").alias("two"))
-              .agg(F.count(F.lit(1)).alias("common_customers")))
+              .agg(F.count(F.lit(1)).alias("others")))
     # Each pair is counted once and suggested both ways.
     ways = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
                      for a, b in (("one", "two"), ("two", "one"))])
-    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(
-        F.desc("common_customers"), "other_product_id"))
-    best = (common.select("common_customers", F.inline(ways)).withColumn("suggestion_rank", rank)
-            .where(F.col("suggestion_rank") <= suggestions))
+
+    classes = materialize(reviewed.join(busy, "customer_id").groupBy("product_id").agg(
+        F.sort_array(F.collect_set("customer_id")).alias("busy")), "busy-reviewers")
+    shared = F.array_size(F.array_intersect("busy", "other_busy"))
+    # One more than wanted, as a product is no suggestion for itself.
+    first = _first_per("busy", ["product_id"], suggestions + 1, classes).select(
+        F.col("product_id").alias("other_product_id"), F.col("busy").alias("other_busy"))
+    offered = _first_per("busy", [shared.desc(), "other_product_id"], suggestions + 1,
+                         classes.select("busy").distinct().join(F.broadcast(first),
+                                                                F.arrays_overlap("busy", "other_busy")))
+    by_class = classes.join(F.broadcast(offered.select("busy", "other_product_id")), "busy").where(
+        "product_id != other_product_id").select(
+            F.lit(0).cast("long").alias("others"), "product_id", "other_product_id")
+
+    pairs = (common.select("others", F.inline(ways)).unionByName(by_class)
+             .groupBy("product_id", "other_product_id").agg(F.max("others").alias("others"))
+             .join(classes, "product_id", "left")
+             .join(classes.select(F.col("product_id").alias("other_product_id"), F.col("busy").alias("other_busy")),
+                   "other_product_id", "left")
+             .select("product_id", "other_product_id",
+                     (F.col("others") + F.coalesce(shared, F.lit(0))).alias("common_customers")))
+    best = _first_per("product_id", [F.desc("common_customers"), "other_product_id"], suggestions, pairs)
     reviewers = reviewed.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
     return best.join(reviewers, "product_id").select(
         "product_id", "suggestion_rank", "other_product_id", "common_customers",

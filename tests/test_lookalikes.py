@@ -1,10 +1,12 @@
 """Pairs within groups: misspelt duplicates and products reviewed together, against all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import analytics
 from shoplake.operators.analytics import products_reviewed_together
 from shoplake.operators.joins import pairs_within
 from shoplake.operators.lookalikes import misspelt_customers
@@ -75,6 +77,22 @@ def test_products_reviewed_together(spark, hot_rows):
     assert len(found) == 130 and "alone" not in {r.product_id for r in found}
 
 
+def test_busy_customers_count_without_pairing_all_they_reviewed(spark, monkeypatch):
+    rng, paired = random.Random(3), []
+    monkeypatch.setattr(analytics, "pairs_within", lambda rows, *args, **options: (
+        paired.append(rows) or pairs_within(rows, *args, **options)))
+    reviewed = {f"c{i}": rng.sample(range(40), 25 - 3 * i if i < 4 else 3) for i in range(30)}
+    table = spark.createDataFrame([(c, f"p{p}") for c, products in reviewed.items() for p in products],
+                                  "customer_id string, product_id string")
+    found = products_reviewed_together(table, suggestions=4, busiest=4).collect()
+
+    common = Counter((f"p{a}", f"p{b}") for products in reviewed.values() for a in products for b in products if a != b)
+    expected = {(a, i + 1, b, n) for product in range(40) for i, (n, a, b) in enumerate(
+        sorted((-n, a, b) for (a, b), n in common.items() if a == f"p{product}")[:4])}
+    assert {tuple(row)[:4] for row in found} == {(a, i, b, -n) for a, i, b, n in expected}
+    assert {row.customer_id for row in paired[0].collect()} == {f"c{i}" for i in range(4, 30)}
+
+
 def test_pairs_of_few_rows_are_made_by_all_tasks(spark):
     rows = spark.range(2000).select("id", (F.col("id") % 100).alias("shelf"))
     pairs = pairs_within(rows, "shelf", "id").groupBy(F.spark_partition_id()).count().collect()
