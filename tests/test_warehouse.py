@@ -119,3 +119,12 @@ def test_create_warehouse_writes_empty_typed_tables(spark):
         assert [f.name for f in table.schema.fields] == WAREHOUSE[r["table_name"]].columns
     with pytest.raises(Exception):
         create_warehouse(spark, folder)
+
+
+def test_keys_are_checked_once(spark, sample, monkeypatch):
+    checked = []
+    check = Q.key_violations
+    monkeypatch.setattr(Q, "key_violations", lambda tables: checked.append(1) or check(tables))
+    found = WJ.key_violations(spark, sample).collect()
+    assert len(found) == 20 and not any(r.duplicate_values or r.null_rows for r in found)
+    assert checked == [1]
