@@ -17,16 +17,21 @@ the tables that were built without it are built again.
 Each landing table is cleaned and written once; its table, rejects, quarantine and counts
 come from those rows. Shared intermediate results (the chosen customer rows, the product facts
 before product keys) are written once as staging tables and read back, which
-cuts the lineage every later table would otherwise recompute.
+cuts the lineage every later table would otherwise recompute. Steps that don't need each other
+run at the same time, as few of them keep all cores busy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -46,6 +51,10 @@ PRODUCT_FACTS = {
 }
 
 
+#: How many steps of a run may work at the same time.
+STEPS_AT_ONCE = 4
+
+
 class EtlError(RuntimeError):
     """One or more entities failed; the audit of the run was still written."""
 
@@ -169,6 +178,18 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             raise Stop(name)
         return run.table(name)
 
+    def together(*builds: Callable[[], object]) -> None:
+        """Run steps that don't need each other at once; in order if the run is to stop at one of them."""
+        if stop_after:
+            for build in builds:
+                build()
+            return
+        with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+            for done in [pool.submit(inheritable_thread_target(spark)(build)) for build in builds]:
+                done.result()
+
+    recording = Lock()
+
     def guarded(entity: str, build) -> None:
         """Run ``build``; a failure is kept for the end, so that the other entities go on."""
         try:
@@ -177,7 +198,8 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             raise
         except Exception as exc:
             run.failed[entity] = f"{type(exc).__name__}: {exc}"
-            _record(spark, warehouse_dir, run_id, run_ts, f"failed:{entity}")
+            with recording:
+                _record(spark, warehouse_dir, run_id, run_ts, f"failed:{entity}")
 
     def stage(attr: str, staging: str) -> None:
         load = getattr(w, attr)
@@ -193,28 +215,35 @@ def run_etl(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         w.replace("customers", LD.EntityLoad("customers", table, customers.new, chosen,
                                              customers.rejects, customers.superseded,
                                              customers.records))
-        for name, attr in (("orders", "orders"), ("support_tickets", "tickets"),
-                           ("marketing_sends", "sends"), ("campaigns", "campaigns")):
-            guarded(name, lambda n=name, a=attr: step(n, lambda: getattr(w, a).table))
-        if "orders" not in run.failed:
-            step("quarantine_payments", lambda: w.quarantine)
-        for name, (attr, staging, _) in PRODUCT_FACTS.items():
-            guarded(name, lambda a=attr, st=staging: stage(a, st))
+
+        def orders() -> None:
+            guarded("orders", lambda: step("orders", lambda: w.orders.table))
+            if "orders" not in run.failed:
+                step("quarantine_payments", lambda: w.quarantine)
+
+        together(
+            orders,
+            *[partial(guarded, name, lambda n=name, a=attr: step(n, lambda: getattr(w, a).table))
+              for name, attr in (("support_tickets", "tickets"), ("marketing_sends", "sends"),
+                                 ("campaigns", "campaigns"))],
+            *[partial(guarded, name, partial(stage, attr, staging))
+              for name, (attr, staging, _) in PRODUCT_FACTS.items()])
         w.left_out = set(run.failed)
         if w.product_facts:
-            step("products", lambda: w.products)
-            w.replace("dim_products", step("dim_products", lambda: w.dim_products))
-        for name in w.product_facts:
-            guarded(name, lambda n=name: step(n, lambda: getattr(w, PRODUCT_FACTS[n][2]).table))
-        step("dim_date", lambda: w.dim_date)
+            together(lambda: step("products", lambda: w.products),
+                     lambda: w.replace("dim_products", step("dim_products", lambda: w.dim_products)))
+        together(*[partial(guarded, name, lambda n=name: step(n, lambda: getattr(w, PRODUCT_FACTS[n][2]).table))
+                   for name in w.product_facts],
+                 lambda: step("dim_date", lambda: w.dim_date))
         ok = [e for e in ENTITY_SOURCE if e not in run.failed]
         step("rejects", lambda: reduce(DataFrame.unionByName, [
             w.entity(e, keyed=False).rejects.select(F.lit(e).alias("entity"), "*") for e in ok]))
         step("audit", lambda: audit_from_written(run, previous, w, ok))
         if not run.failed:
-            references = step("foreign_key_violations", lambda: Q.foreign_key_violations(run.tables()))
-            keys = step("key_violations", lambda: Q.key_violations(run.tables()))
-            step("data_quality", lambda: QS.quality_checks_of(run.tables(), references, keys))
+            together(lambda: step("foreign_key_violations", lambda: Q.foreign_key_violations(run.tables())),
+                     lambda: step("key_violations", lambda: Q.key_violations(run.tables())))
+            step("data_quality", lambda: QS.quality_checks_of(
+                run.tables(), run.table("foreign_key_violations"), run.table("key_violations")))
             register_views(run)
             _record(spark, warehouse_dir, run_id, run_ts, "complete")
     except Stop:

@@ -1,5 +1,7 @@
 """The whole load: written tables, reruns, resumes and checks."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,8 +123,15 @@ def test_create_warehouse_writes_empty_typed_tables(spark):
         create_warehouse(spark, folder)
 
 
-def test_keys_are_checked_once(spark, sample, monkeypatch):
-    checked = []
+def test_keys_are_checked_once_and_independent_steps_run_together(spark, sample, monkeypatch):
+    checked, both = [], Barrier(2, timeout=120)
+
+    def meeting(load):
+        """A load that starts only once the other one has started too."""
+        return lambda *args, **options: both.wait() >= 0 and load(*args, **options)
+
+    for name in ("load_support_tickets", "load_marketing_sends"):
+        monkeypatch.setattr(LD, name, meeting(getattr(LD, name)))
     check = Q.key_violations
     monkeypatch.setattr(Q, "key_violations", lambda tables: checked.append(1) or check(tables))
     found = WJ.key_violations(spark, sample).collect()
